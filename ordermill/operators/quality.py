@@ -7,12 +7,13 @@ scans its input once.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.parsing import MISSING_SENTINELS, is_missing
+from ordermill.functions.parsing import MISSING_SENTINELS, delivery_date, is_missing, parse_timestamp
 from ordermill.operators.cleaning import FEED_COLUMNS, LINE_KEY, distinct_lines
 
 ACCEPTED_STATUSES = ("paid", "cancelled", "pending")
@@ -81,8 +82,8 @@ def missing_value_profile(lines: DataFrame, columns: Sequence[str] = FEED_COLUMN
         )
     )
     return wide.select("lines", stacked.alias("s")).select(
-        "s.column_name", F.col("lines").cast("bigint"), F.col("s.nulls").cast("bigint"),
-        F.col("s.empties").cast("bigint"), F.col("s.na").cast("bigint"),
+        "s.column_name", F.col("lines").cast("bigint"), F.col("s.nulls").cast("bigint").alias("nulls"),
+        F.col("s.empties").cast("bigint").alias("empties"), F.col("s.na").cast("bigint").alias("na"),
     )
 
 
@@ -151,3 +152,86 @@ def fact_check_suite(fact: DataFrame, serving: DataFrame, accepted: Sequence[str
     return wide.select(stacked.alias("s")).select("s.check_name", "s.failures").withColumn(
         "passed", F.col("failures") == 0
     )
+
+
+def reason_counts(rejects: DataFrame) -> DataFrame:
+    """Per reason that occurs: how many rejected rows carry it."""
+    return (
+        rejects.select(F.explode("reasons").alias("reason"))
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    )
+
+
+def rejects_by_file(lines: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per file: distinct lines, rejects traced to it and their share (0 when none)."""
+    per_file = distinct_lines(lines.select(*LINE_KEY)).groupBy("file_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines")
+    )
+    rejected = rejects.groupBy("file_name").agg(F.count(F.lit(1)).cast("bigint").alias("rejected"))
+    return per_file.join(rejected, "file_name", "left").select(
+        "file_name",
+        "lines",
+        F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint").alias("rejected"),
+        (F.coalesce(F.col("rejected"), F.lit(0)) / F.col("lines")).cast("double").alias("reject_share"),
+    )
+
+
+def sample_per_reason(rejects: DataFrame, k: int = 20, seed: int | None = None) -> DataFrame:
+    """``min(k, n)`` rejects per reason, every row equally likely.
+
+    Each (reason, line) gets a pseudo-random key from a seeded hash of its identity, so a
+    recomputed task draws the same keys. ``row_number() <= k`` plans with a group limit
+    on the map side, so at most ``k`` rows per reason and task are shuffled.
+    """
+    if seed is None:
+        seed = random.SystemRandom().randrange(1 << 31)
+    exploded = rejects.select(
+        F.explode("reasons").alias("reason"), "file_name", "line_no", "order_id", "reasons"
+    ).withColumn("_key", F.xxhash64(F.lit(seed), "reason", *LINE_KEY))
+    w = Window.partitionBy("reason").orderBy("_key", *LINE_KEY)
+    return (
+        exploded.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") <= k)
+        .select("reason", "file_name", "line_no", "order_id", "reasons")
+    )
+
+
+def freshness(lines_with_cursor: DataFrame, watermark: str) -> DataFrame:
+    """Stored watermark, the newest valid cursor and distinct lines strictly after it."""
+    wm = F.lit(watermark).cast("timestamp_ntz")
+    valid = distinct_lines(lines_with_cursor.where(F.col("cursor").isNotNull()).select(*LINE_KEY, "cursor"))
+    return valid.agg(
+        F.max("cursor").alias("source_max"), F.count_if(F.col("cursor") > wm).cast("bigint").alias("pending_lines")
+    ).select(wm.alias("watermark"), "source_max", "pending_lines", (F.col("pending_lines") > 0).alias("is_stale"))
+
+
+def watermark_before_each_date(valid_lines: DataFrame) -> DataFrame:
+    """Per delivery date: the greatest valid cursor among lines delivered on earlier dates.
+
+    The per-date maxima are one row per delivery date (bounded by the calendar, not by the
+    data), so the running maximum over them is a small single-partition window.
+    """
+    per_date = valid_lines.groupBy("delivery_date").agg(F.max("cursor").alias("_day_max"))
+    w = Window.orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, -1)
+    return per_date.select("delivery_date", F.max("_day_max").over(w).alias("watermark_before"))
+
+
+def late_arrivals(lines: DataFrame) -> DataFrame:
+    """Per delivery date, distinct lines whose valid cursor is at or below the watermark the
+    earlier deliveries left, the oldest such cursor and the lag behind that watermark."""
+    valid = distinct_lines(
+        lines.select(*LINE_KEY, parse_timestamp("updated_at").alias("cursor")).where(F.col("cursor").isNotNull())
+    ).withColumn("delivery_date", delivery_date("file_name"))
+    before = watermark_before_each_date(valid)
+    late = valid.join(before, "delivery_date").where(F.col("cursor") <= F.col("watermark_before"))
+    return late.groupBy("delivery_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("late_lines"),
+        F.min("cursor").alias("oldest_late_cursor"),
+        F.max("watermark_before").alias("_wm"),
+    ).select(
+        "delivery_date",
+        "late_lines",
+        "oldest_late_cursor",
+        F.timestamp_diff("SECOND", F.col("oldest_late_cursor"), F.col("_wm")).cast("bigint").alias("max_lag_seconds"),
+    )
