@@ -177,3 +177,22 @@ def approx_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFram
             F.col("_q")[2].cast("decimal(18,2)").alias("p99"),
         )
     )
+
+
+def compare_daily(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
+    """Two daily summaries side by side per date present on either side (a missing side is
+    zero orders and 0.00), with the differences left minus right."""
+    l = left.select("order_date", F.col("count").alias("_lc"), F.col("total_amount").alias("_la"))
+    r = right.select("order_date", F.col("count").alias("_rc"), F.col("total_amount").alias("_ra"))
+    j = l.join(r, "order_date", "full_outer")
+    lc, la = F.coalesce("_lc", F.lit(0)).cast("bigint"), F.coalesce("_la", F.lit(0)).cast(REVENUE)
+    rc, ra = F.coalesce("_rc", F.lit(0)).cast("bigint"), F.coalesce("_ra", F.lit(0)).cast(REVENUE)
+    return j.select(
+        "order_date",
+        lc.alias(f"{left_name}_orders"),
+        la.alias(f"{left_name}_amount"),
+        rc.alias(f"{right_name}_orders"),
+        ra.alias(f"{right_name}_amount"),
+        (lc - rc).cast("bigint").alias("gap_orders"),
+        (la - ra).cast("decimal(29,2)").alias("gap_amount"),
+    )
