@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 
 ATTRIBUTES = ["full_name", "email", "phone", "province_code", "segment"]
 PROFILE_COLUMNS = ["customer_id", *ATTRIBUTES, "updated_at", "ingested_at", "source"]
-# Tie order after updated_at: later ingestion, then the greater values, nulls lowest.
-_PREFERENCE = [
-    F.col("updated_at").desc(),
-    F.col("ingested_at").desc(),
-    *[F.col(c).desc_nulls_last() for c in ["source", "province_code", "segment", "email", "phone", "full_name"]],
-]
+
+
+def _preference() -> list:
+    """Tie order after updated_at: later ingestion, then the greater values, nulls lowest."""
+    return [
+        F.col("updated_at").desc(),
+        F.col("ingested_at").desc(),
+        *[F.col(c).desc_nulls_last() for c in ["source", "province_code", "segment", "email", "phone", "full_name"]],
+    ]
 
 
 def current_profiles(updates: DataFrame) -> DataFrame:
     """Type 1 dimension: per customer the preferred row (newest change; ties by ingestion
     time, then by values). A late row with an old ``updated_at`` never wins."""
-    w = Window.partitionBy("customer_id").orderBy(*_PREFERENCE)
+    w = Window.partitionBy("customer_id").orderBy(*_preference())
     return (
         updates.select(*PROFILE_COLUMNS)
         .withColumn("_r", F.row_number().over(w))
@@ -40,7 +43,7 @@ def profile_history(updates: DataFrame) -> DataFrame:
     Per (customer, updated_at) the preferred row stands; a row whose attributes equal the
     previous version's (null equal to null) is folded into it.
     """
-    per_time = Window.partitionBy("customer_id", "updated_at").orderBy(*_PREFERENCE)
+    per_time = Window.partitionBy("customer_id", "updated_at").orderBy(*_preference())
     one = updates.select(*PROFILE_COLUMNS).withColumn("_r", F.row_number().over(per_time)).where(F.col("_r") == 1)
     w = Window.partitionBy("customer_id").orderBy("updated_at")
     same = None
