@@ -2,15 +2,17 @@
 
 A load store is a folder with three tables:
 
-* ``staging`` - clean typed rows, partitioned by ``batch_id``;
-* ``rejects`` - rejected lines with their reasons, partitioned by ``batch_id``;
-* ``runs``    - one row per committed run: batch id, kind, delivery date, the watermark
-  stored after the run and its counts.
-
-A run writes its data partitions first and appends its run record last, so a run that
-stops before the commit leaves no visible rows: readers only see batches that have a run
-record, from the latest ``full`` run onward. A retry takes the same batch number and
-overwrites that batch's partitions.
+* ``staging`` - clean typed rows with their ``batch_id``, one folder per load attempt;
+* ``rejects`` - rejected lines with their reasons, laid out the same way;
+* ``runs``    - one row per committed run: batch id, the attempt that wrote it, kind,
+  delivery date, the watermark stored after the run and its counts.
+
+A load attempt writes its rows once into a new folder ``attempt=<id>`` and appends its run
+records last; that append is the commit. Readers only see (attempt, batch) pairs that have a
+run record, from the latest ``full`` run onward, so an attempt that stops before the
+commit leaves files nobody reads, and its retry writes a fresh folder under the same batch
+numbers. Nothing is overwritten or renamed per batch, which keeps the commit cheap on
+object stores, and a task lost mid-write is simply rerun by Spark.
 
 Daily runs are computed together: each run's watermark is the greater of the previous
 watermark and the newest cursor it considered, so the watermark before delivery date D is
@@ -21,6 +23,7 @@ of running them one after another.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -47,6 +50,7 @@ FULL = "full"
 RUNS_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("kind", T.StringType()),
         T.StructField("delivery_date", T.DateType()),
         T.StructField("watermark", T.TimestampNTZType()),
@@ -73,6 +77,7 @@ STAGING_SCHEMA = T.StructType(
         T.StructField("order_date", T.DateType()),
         T.StructField("batch_date", T.DateType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 REJECT_COLUMNS = [*LINE_KEY, *FEED_COLUMNS, "reasons"]
@@ -113,14 +118,15 @@ def run_summary(spark: SparkSession, store: LoadStore) -> tuple[int, str]:
 
 
 def visible_batches(spark: SparkSession, store: LoadStore, side: str = "clean") -> DataFrame:
-    """Batch ids readers may see: committed, from the latest full run onward, with rows on
-    ``side``. One row per run, so it stays small next to the data it selects."""
+    """(batch_id, attempt) pairs readers may see: committed, from the latest full run
+    onward, with rows on ``side``. One row per run, so it stays small next to the data it
+    selects."""
     runs = read_runs(spark, store)
     full_from = runs.where(F.col("kind") == FULL).agg(F.max("batch_id").alias("_from"))
     return (
         runs.crossJoin(full_from)
         .where((F.col("batch_id") >= F.coalesce(F.col("_from"), F.lit(0))) & (F.col(side) > 0))
-        .select("batch_id")
+        .select("batch_id", "attempt")
     )
 
 
@@ -135,12 +141,20 @@ def read_staging(spark: SparkSession, store: LoadStore) -> DataFrame:
     """
     layout = _read_or_empty(spark, f"{store.root}/layout", LAYOUT_SCHEMA)
     latest = layout.orderBy(F.col("upto_batch").desc()).limit(1).collect()
+    # The visible batch list has one row per run, a size bounded by the run count; the
+    # semi-join on the attempt column also prunes the folders of uncommitted attempts.
+    visible = F.broadcast(visible_batches(spark, store, "clean"))
     staging = _read_or_empty(spark, store.staging, STAGING_SCHEMA)
+    columns = [*STAGING_COLUMNS, "batch_id"]
     if latest:
+        upto = latest[0]["upto_batch"]
         compacted = spark.read.schema(STAGING_SCHEMA).parquet(latest[0]["path"])
-        staging = compacted.unionByName(staging.where(F.col("batch_id") > latest[0]["upto_batch"]))
-    # The visible batch list has one row per run, a size bounded by the run count.
-    return staging.join(F.broadcast(visible_batches(spark, store, "clean")), "batch_id", "left_semi")
+        return (
+            compacted.join(visible.select("batch_id"), "batch_id", "left_semi")
+            .select(*columns)
+            .unionByName(staging.where(F.col("batch_id") > upto).join(visible, ["batch_id", "attempt"], "left_semi").select(*columns))
+        )
+    return staging.join(visible, ["batch_id", "attempt"], "left_semi").select(*columns)
 
 
 def read_rejects(spark: SparkSession, store: LoadStore) -> DataFrame:
@@ -148,11 +162,15 @@ def read_rejects(spark: SparkSession, store: LoadStore) -> DataFrame:
         [T.StructField(c, T.StringType()) for c in REJECT_COLUMNS[:1]]
         + [T.StructField("line_no", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in FEED_COLUMNS]
-        + [T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("batch_id", T.LongType())]
+        + [
+            T.StructField("reasons", T.ArrayType(T.StringType())),
+            T.StructField("batch_id", T.LongType()),
+            T.StructField("attempt", T.StringType()),
+        ]
     )
     rejects = _read_or_empty(spark, store.rejects, schema)
-    runs = read_runs(spark, store).select("batch_id")
-    return rejects.join(F.broadcast(runs), "batch_id", "left_semi")
+    runs = read_runs(spark, store).select("batch_id", "attempt")
+    return rejects.join(F.broadcast(runs), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def _runs_table(classified: DataFrame, start_wm: Column, first_batch: int, by_date: bool) -> DataFrame:
@@ -209,13 +227,18 @@ def plan_runs(
     return runs, classified, validate(latest)
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    """Replaces exactly the ``batch_id`` partitions present in ``df``."""
+def _write_attempt(df: DataFrame, path: str, attempt: str) -> None:
+    """Writes one attempt's rows into the new folder ``attempt=<id>`` under ``path``.
+
+    Rows are rebalanced by ``batch_id`` and sorted by it within each file, so a batch sits
+    in few files and row-group statistics skip the others; adaptive execution splits a
+    batch larger than the advisory partition size into several files.
+    """
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
+        df.hint("rebalance", "batch_id")
+        .sortWithinPartitions("batch_id")
+        .write.mode("errorifexists")
+        .parquet(f"{path}/attempt={attempt}")
     )
 
 
@@ -236,6 +259,7 @@ def run_loads(
     between (a hook for orchestration and for testing a stop at that point).
     """
     last, stored = run_summary(spark, store)
+    attempt = uuid.uuid4().hex
     start = DEFAULT_WATERMARK if kind == FULL else stored
     runs, classified, validated = plan_runs(lines, start, last + 1, by_date)
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
@@ -243,14 +267,14 @@ def run_loads(
     try:
         batch_dates = F.broadcast(runs.select("batch_id", F.col("delivery_date").alias("batch_date")))
         clean = typed_orders(validated.where(~F.col("is_dirty")), keep=["batch_id"]).join(batch_dates, "batch_id")
-        _write_partitions(clean.select(*STAGING_COLUMNS, "batch_id"), store.staging)
+        _write_attempt(clean.select(*STAGING_COLUMNS, "batch_id"), store.staging, attempt)
         set_aside = classified.where(F.col("load_status") == "set_aside").withColumn(
             "reasons", F.array(F.lit(BAD_CURSOR))
         )
         rejects = set_aside.select(*REJECT_COLUMNS, "batch_id").unionByName(
             validated.where(F.col("is_dirty")).select(*REJECT_COLUMNS, "batch_id")
         )
-        _write_partitions(rejects, store.rejects)
+        _write_attempt(rejects, store.rejects, attempt)
 
         line_counts = classified.groupBy("batch_id").agg(
             F.count_if(F.col("load_status") == "skipped").alias("skipped"),
@@ -266,6 +290,7 @@ def run_loads(
             .join(order_counts, "batch_id", "left")
             .select(
                 "batch_id",
+                F.lit(attempt).alias("attempt"),
                 F.lit(kind).alias("kind"),
                 "delivery_date",
                 "watermark",
