@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import api, cleaning, uploads
+from ordermill.operators import api, cleaning, multisource, uploads
 from ordermill.sources.jsonl import orders_as_json, write_json_lines
 from ordermill.sources.tables import read_table
 from ordermill.workspace import fresh_dir
@@ -92,3 +92,13 @@ def fact_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     write_json_lines(rows, path)
     written = spark.read.text(path).select(F.col("value").alias("json"))
     return written.select(F.get_json_object("json", "$.order_id").alias("order_id"), "json")
+
+
+def multi_source_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders from the drop feed, CSV uploads and the API as one deduplicated, validated
+    fact, one row per order with the source of the version kept."""
+    files = _files(spark, data_dir)
+    feed = multisource.feed_rows(read_table(spark, data_dir, "order_feed"))
+    upload = multisource.upload_rows(upload_records_landed(spark, files), uploads.header_gate(files))
+    from_api = multisource.api_source(_responses(spark, data_dir))
+    return multisource.clean_union(feed, upload, from_api)

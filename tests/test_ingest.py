@@ -121,3 +121,37 @@ def test_json_export_round_trips_clean_orders(spark, data_root):
     assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
     keys = json.loads(exported.first()["json"]).keys()
     assert list(keys) == cleaning.CLEAN_COLUMNS
+
+
+def test_multi_source_union_dedups_across_sources(spark, table_dir):
+    t = "2026-01-01 10:00:00"
+    later = "2026-01-02 10:00:00"
+    # Made-up inputs for all three sources.
+    feed = spark.createDataFrame(
+        [
+            ("O1", "C1", "10.00", "paid", t, t, "web", "drop/orders_20260101_s00.csv", 2),
+            ("O2", "C2", "20.00", "paid", t, t, "web", "drop/orders_20260101_s00.csv", 3),
+            ("O3", "C3", "30.00", "paid", t, t, "", "drop/orders_20260101_s00.csv", 4),
+        ],
+        "order_id string, customer_id string, amount string, status string, created_at string, "
+        "updated_at string, channel string, file_name string, line_no bigint",
+    )
+    no_channel = "order_id,customer_id,amount,status,created_at,updated_at\n"
+    files = spark.createDataFrame(
+        [
+            ("upload/webshop_20260102_000001.csv", dt.datetime(2026, 1, 2), HEADER + f"\nO1,C1,11.00,paid,{t},{later},app\nO2,C2,99.00,paid,{t},{t},app\n"),
+            ("upload/webshop_20260102_000002.csv", dt.datetime(2026, 1, 2), no_channel + f"O4,C4,40.00,paid,{t},{t}\n"),
+        ],
+        "file_name string, received_at timestamp_ntz, content string",
+    )
+    body = json.dumps([{"order_id": "O5", "customer_id": "C5", "amount": 50, "status": "paid", "created_at": t, "updated_at": t}])
+    responses = spark.createDataFrame([(1, "u1", 1, dt.datetime(2026, 1, 2), 200, None, body)], RESPONSES)
+    folder = table_dir({"order_feed": feed, "feed_files": files, "api_responses": responses})
+    rows = {r["order_id"]: r for r in ingest.multi_source_clean_orders(spark, folder).collect()}
+    # O1: the upload's later version wins; O2: equal cursors, the feed line comes first;
+    # O3: an empty channel in the feed is missing; O4 and O5 lack channel by source.
+    assert sorted(rows) == ["O1", "O2", "O4", "O5"]
+    assert (rows["O1"]["source"], rows["O1"]["amount"]) == ("upload", Decimal("11.00"))
+    assert (rows["O2"]["source"], rows["O2"]["amount"]) == ("feed", Decimal("20.00"))
+    assert rows["O4"]["channel"] is None and rows["O5"]["source"] == "api"
+    assert rows["O5"]["amount"] == Decimal("50.00")
