@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import api, cleaning, multisource, uploads
+from ordermill.sources.http import fetch_pages
 from ordermill.sources.jsonl import orders_as_json, write_json_lines
 from ordermill.sources.tables import read_table
 from ordermill.workspace import fresh_dir
@@ -102,3 +103,13 @@ def multi_source_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     upload = multisource.upload_rows(upload_records_landed(spark, files), uploads.header_gate(files))
     from_api = multisource.api_source(_responses(spark, data_dir))
     return multisource.clean_union(feed, upload, from_api)
+
+
+def api_fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches every page URL of the response log again on the executors (5 s timeout, up
+    to three attempts for timeouts and 5xx, none after a 4xx); the results are written
+    once and read back, so a task retried by Spark never fetches into the result twice."""
+    fetched = fetch_pages(_responses(spark, data_dir).select("url"), backoff=0.2)
+    path = f"{fresh_dir(spark, 'fetch')}/pages"
+    fetched.write.parquet(path)
+    return spark.read.parquet(path)

@@ -155,3 +155,33 @@ def test_multi_source_union_dedups_across_sources(spark, table_dir):
     assert (rows["O2"]["source"], rows["O2"]["amount"]) == ("feed", Decimal("20.00"))
     assert rows["O4"]["channel"] is None and rows["O5"]["source"] == "api"
     assert rows["O5"]["amount"] == Decimal("50.00")
+
+
+class StubServer:
+    """Made-up server: u-ok answers an array, u-404 a client error, u-500 fails twice and
+    then answers, u-down never answers. Each task works on its own copy."""
+
+    def __init__(self):
+        self.calls = {}
+
+    def __call__(self, url, timeout):
+        n = self.calls[url] = self.calls.get(url, 0) + 1
+        if url == "u-ok":
+            return 200, json.dumps([{"order_id": "O1"}]), None
+        if url == "u-404":
+            return 404, "not found", None
+        if url == "u-500":
+            return (500, "busy", None) if n <= 2 else (200, "[]", None)
+        return None, None, "timeout"
+
+
+def test_fetch_retries_only_transient_errors(spark):
+    from ordermill.sources.http import fetch_pages
+
+    urls = spark.createDataFrame([("u-ok",), ("u-404",), ("u-500",), ("u-down",), ("u-ok",)], "url string")
+    got = {r["url"]: r for r in fetch_pages(urls, fetch=StubServer(), backoff=0.0, partitions=1).collect()}
+    assert len(got) == 4
+    assert (got["u-ok"]["attempts"], got["u-ok"]["status_code"]) == (1, 200)
+    assert (got["u-404"]["attempts"], got["u-404"]["status_code"]) == (1, 404)
+    assert (got["u-500"]["attempts"], got["u-500"]["status_code"]) == (3, 200)
+    assert (got["u-down"]["attempts"], got["u-down"]["status_code"], got["u-down"]["error"]) == (3, None, "timeout")
