@@ -45,16 +45,27 @@ def status_transitions(history: DataFrame) -> DataFrame:
 
 def time_to_payment(history: DataFrame, paid: str = "paid") -> DataFrame:
     """Per order that reached ``paid`` (exact text): first version time, first paid time,
-    the seconds between and how many versions came strictly before the first paid one."""
-    per_order = history.groupBy("order_id").agg(
-        F.min(F.when(F.col("version_no") == 1, F.col("changed_at"))).alias("first_seen_at"),
-        F.min(F.when(F.col("status") == paid, F.col("changed_at"))).alias("paid_at"),
-        F.collect_list(F.col("changed_at")).alias("_times"),
+    the seconds between and how many versions came strictly before the first paid one.
+
+    The first paid time is spread to every version by an unordered window on ``order_id``,
+    the partitioning the history already has, so the count of earlier versions is a plain
+    conditional count in the same aggregation: no version list is gathered per order.
+    """
+    paid_at = F.min(F.when(F.col("status") == paid, F.col("changed_at"))).over(Window.partitionBy("order_id"))
+    per_order = (
+        history.withColumn("_paid_at", paid_at)
+        .where(F.col("_paid_at").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.min("changed_at").alias("first_seen_at"),
+            F.first("_paid_at").alias("paid_at"),
+            F.count_if(F.col("changed_at") < F.col("_paid_at")).alias("_before"),
+        )
     )
-    return per_order.where(F.col("paid_at").isNotNull()).select(
+    return per_order.select(
         "order_id",
         "first_seen_at",
         "paid_at",
         F.timestamp_diff("SECOND", F.col("first_seen_at"), F.col("paid_at")).cast("bigint").alias("seconds_to_pay"),
-        F.size(F.filter("_times", lambda t: t < F.col("paid_at"))).cast("int").alias("versions_before_paid"),
+        F.col("_before").cast("int").alias("versions_before_paid"),
     )
