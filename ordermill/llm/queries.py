@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import fingerprints, language, line_dedup, pieces, quality
+from ordermill.llm import fingerprints, jaccard_join, language, line_dedup, pieces, quality
 from ordermill.sources.tables import read_table
 
 
@@ -26,6 +26,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("keep"))
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 85 % equal four-word shingles."""
+    return jaccard_join.near_duplicate_groups(documents(spark, data_dir), words=4, percent=85)
+
+
 def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and their likeness to an edited text and to the next document."""
     return fingerprints.compare_with_edits(documents(spark, data_dir))
