@@ -17,6 +17,7 @@ shingle have one shingle. Rows that share an id each get their own result.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -112,32 +113,37 @@ def _shared(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iterator
         yield pa.record_batch([pa.array(values.to_numpy()[keep]), pa.array(nodes[keep].astype(np.int64))], ["signature", "node"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _texts(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The texts of the wanted nodes, compressed: they take a third of the room of their shingle hashes."""
     for batch in batches:
         for a, b in text_slices(batch["text"]):
-            sets = [(set_key(s), s) for s in shingle_sets(batch["text"].slice(a, b - a), words) if len(s)]
-            keep = may_contain(wanted, np.array([k for k, _ in sets], np.int64).view(np.uint64)) if sets else []
-            sets = [x for x, k in zip(sets, keep, strict=True) if k]
-            yield pa.record_batch([pa.array([k for k, _ in sets], pa.int64()), pa.array([s.tobytes() for _, s in sets], pa.binary())], ["node", "elements"])
+            part = batch["text"].slice(a, b - a)
+            sets = shingle_sets(part, words)
+            keys = np.array([set_key(s) for s in sets], np.int64)
+            keep = np.flatnonzero(may_contain(wanted, keys.view(np.uint64)) & np.array([len(s) > 0 for s in sets]))
+            packed = [zlib.compress(part[int(i)].as_py().encode(), 1) for i in keep]
+            yield pa.record_batch([pa.array(keys[keep]), pa.array(packed, pa.binary())], ["node", "packed"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    unpacked = lambda column: shingle_sets(pa.array([zlib.decompress(x) for x in column.to_pylist()], pa.binary()), words)
     for batch in batches:
-        keep = []
-        for a, b in zip(batch["elements"], batch["others"], strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-            at = np.searchsorted(b, a)
-            shared = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-            keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        yield pa.record_batch([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for start in range(0, len(batch), 256):
+            part = batch.slice(start, 256)
+            keep = []
+            for a, b in zip(unpacked(part["packed"]), unpacked(part["other"]), strict=True):
+                at = np.searchsorted(b, a)
+                shared = int((b[np.minimum(at, len(b) - 1)] == a).sum())
+                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            yield pa.record_batch([part["a"], part["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of nodes that are similar enough, judged on their whole sets."""
     return (
-        pairs.join(sets.withColumnRenamed("node", "a"), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("elements").alias("others")), "b")
-        .mapInArrow(lambda batches: _similar(batches, percent), "a long, b long")
+        pairs.join(texts.withColumnRenamed("node", "a"), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("packed").alias("other")), "b")
+        .mapInArrow(lambda batches: _similar(batches, words, percent), "a long, b long")
     )
 
 
@@ -149,12 +155,7 @@ def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
     groups = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("nodes")).filter("nodes > 1").select("signature")
     members = shared.join(groups, "signature").checkpoint()
     wanted = key_filter(spark, members.select("node").distinct(), "node")
-    sets = (
-        docs.mapInArrow(lambda batches: _sets(batches, words, wanted.value), "node long, elements binary")
-        .groupBy("node")
-        .agg(F.first("elements").alias("elements"))
-        .checkpoint()
-    )
+    texts = docs.mapInArrow(lambda batches: _texts(batches, words, wanted.value), "node long, packed binary").dropDuplicates(["node"]).checkpoint()
     links = spark.createDataFrame([], "a long, b long")
     found = spark.createDataFrame([], "node long, component long")
     for step in range(HUB_ROUNDS + 1):
@@ -167,7 +168,7 @@ def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
             left = named.join(open_groups.select("signature"), "signature")
             right = left.select("signature", F.col("node").alias("b"), F.col("component").alias("other"))
             pairs = left.join(right, "signature").filter("component < other").select(F.col("node").alias("a"), "b").distinct()
-        new = _links(pairs, sets, percent).checkpoint()
+        new = _links(pairs, texts, words, percent).checkpoint()
         if new.isEmpty():
             continue
         links = links.union(new)
