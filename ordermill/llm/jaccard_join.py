@@ -30,7 +30,7 @@ from ordermill.llm.membership import key_filter, may_contain, repeated_keys
 from ordermill.llm.words import mix, shingle_sets, text_slices
 
 #: Sets whose sizes lie between neighbouring bounds are cut alike.
-BAND_GROWTH = 1.6
+BAND_GROWTH = 1.3
 HUB_ROUNDS = 2
 
 
@@ -40,7 +40,7 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
     while low <= largest:
         high = max(low + 1, int(low * BAND_GROWTH))
         differing = 2 * (high - 1) * (100 - percent) // (100 + percent)
-        spare = (differing // 2 + 1) // 10
+        spare = (differing // 2 + 1) // 8
         bands.append((low, (differing // 2 + 1 + 2 * spare) * (differing > 0), 2 if high > 100 else 4, spare))
         low = high
     return np.array(bands)
@@ -50,7 +50,10 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
     """Signatures of all sets, and the number of the set that each belongs to.
 
     A set leaves out its ``spare`` partitions with the smallest contents, which unrelated sets share
-    by chance; there are twice as many partitions to spare as one set leaves out.
+    by chance; there are twice as many partitions to spare as one set leaves out. With two parts to a
+    partition, each difference takes away one common signature at most, so similar sets have two or
+    more in common; they are even numbers. Small sets have four parts and odd signatures, of which
+    one may be all.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     bands = size_bands(percent, int(sizes.max(initial=1)) * 2)
@@ -80,7 +83,7 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
     kept = np.zeros(len(row), bool)
     kept[order] = np.arange(len(row)) - np.repeat(first[:-1] // 4, partitions) >= spare[row]
     place = (band[row] * 1_000_003 + np.arange(len(row)) - first[row] // 4)[:, None] * 4 + np.arange(4)
-    found = mix(without + mix(place.astype(np.uint64)))
+    found = mix(without + mix(place.astype(np.uint64))) & ~np.uint64(1) | (parts[row] == 4).astype(np.uint64)[:, None]
     used = real & kept[:, None]
     return found[used], np.broadcast_to(which[row][:, None], used.shape)[used]
 
@@ -167,7 +170,8 @@ def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
         else:
             left = named.join(open_groups.select("signature"), "signature")
             right = left.select("signature", F.col("node").alias("b"), F.col("component").alias("other"))
-            pairs = left.join(right, "signature").filter("component < other").select(F.col("node").alias("a"), "b").distinct()
+            common = left.join(right, "signature").filter("component < other").groupBy(F.col("node").alias("a"), "b")
+            pairs = common.agg(F.sum(1 + F.col("signature").bitwiseAND(1)).alias("common")).filter("common > 1").select("a", "b")
         new = _links(pairs, texts, words, percent).checkpoint()
         if new.isEmpty():
             continue

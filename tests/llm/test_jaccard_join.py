@@ -53,7 +53,8 @@ def test_similar_sets_always_share_a_signature():
             assert len(np.intersect1d(a, b)) >= 0.85 * len(np.union1d(a, b))
             if lost + added:
                 found, of = jaccard_join.signatures([np.unique(a), b], 85)
-                assert np.intersect1d(found[of == 0], found[of == 1]).size
+                common = np.intersect1d(found[of == 0], found[of == 1])
+                assert (1 + (common & np.uint64(1))).sum() >= 2
 
 
 def test_components_of_a_long_path_and_repeated_rows(spark):
