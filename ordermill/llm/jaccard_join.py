@@ -17,6 +17,7 @@ shingle have one shingle. Rows that share an id each get their own result.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -31,7 +32,8 @@ from ordermill.llm.words import mix, shingle_sets, text_slices
 
 #: Sets whose sizes lie between neighbouring bounds are cut alike.
 BAND_GROWTH = 1.3
-HUB_ROUNDS = 2
+#: Hubs are used as long as all open pairs are more than so many times the open rows.
+FEW_PAIRS = 4
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -113,7 +115,20 @@ def _shared(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iterator
         values = lists.flatten()
         keep = may_contain(repeated, values.to_numpy().view(np.uint64))
         nodes = np.repeat(batch["node"].to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy()))
-        yield pa.record_batch([pa.array(values.to_numpy()[keep]), pa.array(nodes[keep].astype(np.int64))], ["signature", "node"])
+        sizes = np.repeat(batch["n_shingles"].to_numpy(), np.diff(lists.offsets.to_numpy()))
+        yield pa.record_batch([pa.array(values.to_numpy()[keep]), pa.array(nodes[keep].astype(np.int64)), pa.array(sizes[keep])], ["signature", "node", "size"])
+
+
+def _plausible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs that share as many signatures as sets of their sizes must to be similar."""
+    for batch in batches:
+        small, large = (f(batch["size"].to_numpy(), batch["other_size"].to_numpy()) for f in (np.minimum, np.maximum))
+        bands = size_bands(percent, int(large.max(initial=1)))
+        band = bands[np.searchsorted(bands[:, 0], large, "right") - 1]
+        most_different = (small + large) * (100 - percent) // (100 + percent)
+        needed = np.where(band[:, 2] == 2, 2 * (band[:, 1] - 2 * band[:, 3]) - most_different, 2)
+        keep = (batch["common"].to_numpy() >= needed) & (100 * small >= percent * large)
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
 def _texts(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -154,30 +169,42 @@ def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
     """``node`` and ``component`` of the sets that link to a different set."""
     spark = nodes.sparkSession
     repeated = key_filter(spark, repeated_keys(nodes.select(F.explode("signatures").alias("signature")), "signature"), "signature")
-    shared = nodes.select("node", "signatures").mapInArrow(lambda batches: _shared(batches, repeated.value), "signature long, node long").distinct()
+    rows = nodes.select("node", "n_shingles", "signatures").mapInArrow(lambda batches: _shared(batches, repeated.value), "signature long, node long, size long")
+    shared = rows.distinct()
     groups = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("nodes")).filter("nodes > 1").select("signature")
     members = shared.join(groups, "signature").checkpoint()
     wanted = key_filter(spark, members.select("node").distinct(), "node")
     texts = docs.mapInArrow(lambda batches: _texts(batches, words, wanted.value), "node long, packed binary").dropDuplicates(["node"]).checkpoint()
     links = spark.createDataFrame([], "a long, b long")
     found = spark.createDataFrame([], "node long, component long")
-    for step in range(HUB_ROUNDS + 1):
-        named = members.join(found, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+    linked, most = True, 0
+    for step in itertools.count():
+        named = members.join(found, "node", "left").select("signature", "node", "size", F.coalesce("component", "node").alias("component"))
         rank = F.struct(F.xxhash64("node", F.lit(step)).alias("rank"), F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-        open_groups = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(rank).alias("hub")).filter("low <> high").select("signature", "hub.*")
-        if step < HUB_ROUNDS:
-            pairs = named.join(open_groups, "signature").filter("component <> hub_component").groupBy("node").agg(F.min(F.struct("rank", "hub")).alias("hub")).select(F.col("node").alias("a"), F.col("hub.hub").alias("b"))
+        groups = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(rank).alias("hub"), F.count(F.lit(1)).alias("rows"))
+        groups = groups.filter("low <> high").select("signature", "hub.hub", "hub.hub_component", "rows").checkpoint()
+        total = groups.agg(F.sum("rows").alias("rows"), F.sum(F.col("rows").cast("double") ** 2).alias("pairs")).first()
+        if total.rows is None:
+            return found
+        last = not linked or total.pairs < FEW_PAIRS * total.rows
+        if last:
+            left = named.join(groups.select("signature"), "signature")
+            right = left.select("signature", F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("component").alias("other"))
+            common = left.join(right, "signature").filter("component < other").groupBy(F.col("node").alias("a"), "b", "size", "other_size")
+            common = common.agg(F.sum(1 + F.col("signature").bitwiseAND(1)).alias("common")).filter("common > 1")
+            pairs = common.mapInArrow(lambda batches: _plausible(batches, percent), "a long, b long")
         else:
-            left = named.join(open_groups.select("signature"), "signature")
-            right = left.select("signature", F.col("node").alias("b"), F.col("component").alias("other"))
-            common = left.join(right, "signature").filter("component < other").groupBy(F.col("node").alias("a"), "b")
-            pairs = common.agg(F.sum(1 + F.col("signature").bitwiseAND(1)).alias("common")).filter("common > 1").select("a", "b")
+            near = named.join(groups, "signature").filter("component <> hub_component").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("common"))
+            pairs = near.groupBy("node").agg(F.max_by("hub", F.struct("common", "hub")).alias("b")).select(F.col("node").alias("a"), "b")
         new = _links(pairs, texts, words, percent).checkpoint()
-        if new.isEmpty():
-            continue
-        links = links.union(new)
-        found = components(links).checkpoint()
-    return found
+        n = new.count()
+        most = max(most, n)
+        linked = 10 * n > most
+        if n:
+            links = links.union(new)
+            found = components(links).checkpoint()
+        if last:
+            return found
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import fingerprints, jaccard_join, language, line_dedup, pieces, quality
+from ordermill.llm import decontamination, fingerprints, jaccard_join, language, line_dedup, pieces, quality
 from ordermill.sources.tables import read_table
 
 
@@ -31,6 +31,11 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(documents(spark, data_dir), words=4, percent=85)
 
 
+def benchmark_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the passage and how much of it."""
+    return decontamination.benchmark_leaks(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and their likeness to an edited text and to the next document."""
     return fingerprints.compare_with_edits(documents(spark, data_dir))

@@ -71,13 +71,13 @@ def text_bytes(texts: pa.Array) -> Rows:
     return Rows(data, offsets - offsets[0] if len(texts) else np.zeros(1, np.int64))
 
 
-def word_hashes(texts: pa.Array) -> Rows:
-    """The hash of every word of every text, in order."""
+def word_hashes(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> Rows:
+    """The hash of every word of every text, in order; ``separators`` tells which bytes end a word."""
     data = text_bytes(texts)
     n = len(data.values)
     if not n:
         return Rows(np.empty(0, np.uint64), np.zeros(len(data.offsets), np.int64))
-    filled = ~IS_SPACE[data.values]
+    filled = ~separators[data.values]
     cut = np.zeros(n + 1, bool)
     cut[data.offsets] = True
     before = np.concatenate(([False], filled[:-1])) & ~cut[:-1]
