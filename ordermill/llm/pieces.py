@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -136,17 +137,17 @@ def _encoded(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.
             part = batch.slice(a, b - a)
             texts = [x or "" for x in part["text"].to_pylist()]
             ids = own.encode(texts)
-            spans = [own.spans(t, x) for t, x in zip(texts, ids, strict=True)]
-            yield pa.record_batch(
-                [part["doc_id"], pa.array(ids, pa.list_(pa.int32())), *(pa.array([s[k] for s in spans], pa.list_(pa.int64())) for k in (0, 1))],
-                ["doc_id", "ids", "starts", "ends"],
-            )
+            ends = [own.spans(t, x)[1].astype(np.int32) for t, x in zip(texts, ids, strict=True)]
+            cuts = pa.array(np.concatenate(([0], np.cumsum([len(x) for x in ids]))), pa.int32())
+            flat = pa.array(itertools.chain.from_iterable(ids), pa.int32()), pa.array(np.concatenate(ends))
+            yield pa.record_batch([part["doc_id"], *(pa.ListArray.from_arrays(cuts, x) for x in flat)], ["doc_id", "ids", "ends"])
 
 
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, the piece ids, and where each piece starts and ends in the UTF-8 text."""
+    """``doc_id``, the piece ids, and the byte of the UTF-8 text at which each piece ends. A piece
+    begins where the one before it ends; the first begins at 0."""
     return docs.selectExpr(f"`{id_col}` AS doc_id", f"`{text_col}` AS text").mapInArrow(
-        lambda batches: _encoded(batches, model_file), f"doc_id {dict(docs.dtypes)[id_col]}, ids array<int>, starts array<long>, ends array<long>"
+        lambda batches: _encoded(batches, model_file), f"doc_id {dict(docs.dtypes)[id_col]}, ids array<int>, ends array<int>"
     )
 
 

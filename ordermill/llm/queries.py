@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import decontamination, fingerprints, jaccard_join, language, line_dedup, pieces, quality
+from ordermill.llm import decontamination, fingerprints, jaccard_join, language, line_dedup, passages, pieces, quality, repeats
 from ordermill.sources.tables import read_table
 
 
@@ -41,6 +41,17 @@ def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.compare_with_edits(documents(spark, data_dir))
 
 
+def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from each document because a 200-byte string with them starts elsewhere too."""
+    cut = repeats.remove_repeated_strings(documents(spark, data_dir).select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of at least fifty words that documents share, exactly or nearly."""
+    return passages.repeated_passages(documents(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from two thirds of them; ``held_out`` marks the rest."""
     docs = documents(spark, data_dir)
