@@ -16,7 +16,7 @@ FILTER_BITS = 26
 
 
 def key_filter(spark: SparkSession, keys: DataFrame, column: str, bits: int = FILTER_BITS) -> Broadcast:
-    """A bitmap of ``2**bits`` bits with the leading bits of every key (a mixed 64-bit hash) set."""
+    """A bitmap of ``2**bits`` bits with the leading bits of every key (a mixed 64-bit hash, so that they spread evenly) set."""
     slot = F.shiftrightunsigned(F.col(column), 64 - bits)
     words = (
         keys.select(F.shiftright(slot, 6).cast("int").alias("word"), F.expr("1L").alias("one"), (slot % 64).cast("int").alias("bit"))

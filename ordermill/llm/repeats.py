@@ -63,7 +63,7 @@ def anchored_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     anchor = smallest[starts].astype(np.int64)
     first = np.flatnonzero(np.concatenate(([True], (np.diff(anchor) != 0) | (np.diff(starts) != 1))))
     rows = row[starts[first]]
-    return rows, starts[first] - data.offsets[rows], np.diff(np.concatenate((first, [len(starts)]))), grams[anchor[first]]
+    return rows, starts[first] - data.offsets[rows], np.diff(np.concatenate((first, [len(starts)]))), mix(grams[anchor[first]])
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
