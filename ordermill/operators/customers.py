@@ -103,14 +103,14 @@ def segment_revenue_by_province(orders: DataFrame, profiles: DataFrame, province
     """Revenue, orders and distinct customers per (province, segment) of current profiles.
 
     Orders are first reduced to one row per customer, so the joins are customer-to-customer
-    and a customer counts once in ``customers``. The province list is a fixed reference
-    table (a few dozen rows) and joins by broadcast.
+    and a customer counts once in ``customers``. Spark broadcasts the
+    province list as long as it is small.
     """
     per_cust = per_customer_totals(orders)
     prof = profiles.select(
         "customer_id", "segment", F.upper(F.trim(F.col("province_code"))).alias("_pcode")
     )
-    prov = F.broadcast(provinces.select(F.col("province_code").alias("_known")))
+    prov = provinces.select(F.col("province_code").alias("_known"))
     enriched = (
         per_cust.join(prof, "customer_id", "left")
         .join(prov, F.col("_pcode") == F.col("_known"), "left")
@@ -131,7 +131,7 @@ def top_segment_per_province(by_province: DataFrame, provinces: DataFrame) -> Da
         .withColumn("_r", F.row_number().over(w))
         .where(F.col("_r") == 1)
     )
-    return best.join(F.broadcast(provinces), "province_code").select(
+    return best.join(provinces, "province_code").select(
         "province_code", "province_name", "region", "segment", "revenue", "orders"
     )
 

@@ -134,5 +134,6 @@ def compact_staging(spark: SparkSession, store: LoadStore, rows_per_file: int =
 
 def publish_partitioned(df: DataFrame, path: str, partition_col: str = "order_date") -> None:
     """Writes ``df`` partitioned by ``partition_col``, replacing only the partitions that
-    occur in ``df`` and keeping all others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    occur in ``df`` and keeping all others. Rows are gathered by partition first, so each
+    has few files."""
+    df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)

@@ -158,6 +158,7 @@ def read_staging(spark: SparkSession, store: LoadStore) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, store: LoadStore) -> DataFrame:
+    """Rejects of committed runs, from the latest full run onward."""
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in REJECT_COLUMNS[:1]]
         + [T.StructField("line_no", T.LongType())]
@@ -169,7 +170,9 @@ def read_rejects(spark: SparkSession, store: LoadStore) -> DataFrame:
         ]
     )
     rejects = _read_or_empty(spark, store.rejects, schema)
-    runs = read_runs(spark, store).select("batch_id", "attempt")
+    runs = read_runs(spark, store)
+    full_from = runs.where(F.col("kind") == FULL).agg(F.max("batch_id").alias("_from"))
+    runs = runs.crossJoin(full_from).where(F.col("batch_id") >= F.coalesce(F.col("_from"), F.lit(0))).select("batch_id", "attempt")
     return rejects.join(F.broadcast(runs), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
@@ -232,8 +235,11 @@ def _write_attempt(df: DataFrame, path: str, attempt: str) -> None:
 
     Rows are rebalanced by ``batch_id`` and sorted by it within each file, so a batch sits
     in few files and row-group statistics skip the others; adaptive execution splits a
-    batch larger than the advisory partition size into several files.
+    batch larger than the advisory partition size into several files. Without rows nothing
+    is written.
     """
+    if df.isEmpty():
+        return
     (
         df.hint("rebalance", "batch_id")
         .sortWithinPartitions("batch_id")
@@ -271,6 +277,10 @@ def run_loads(
         set_aside = classified.where(F.col("load_status") == "set_aside").withColumn(
             "reasons", F.array(F.lit(BAD_CURSOR))
         )
+        if kind != FULL:
+            # Lines without a valid cursor are never below the watermark; an earlier run has them already.
+            known = read_rejects(spark, store).where(F.array_contains("reasons", BAD_CURSOR)).select(*LINE_KEY).distinct()
+            set_aside = set_aside.join(known, list(LINE_KEY), "left_anti")
         rejects = set_aside.select(*REJECT_COLUMNS, "batch_id").unionByName(
             validated.where(F.col("is_dirty")).select(*REJECT_COLUMNS, "batch_id")
         )
@@ -278,8 +288,8 @@ def run_loads(
 
         line_counts = classified.groupBy("batch_id").agg(
             F.count_if(F.col("load_status") == "skipped").alias("skipped"),
-            F.count_if(F.col("load_status") == "set_aside").alias("set_aside"),
         )
+        aside_counts = set_aside.groupBy("batch_id").agg(F.count(F.lit(1)).alias("set_aside"))
         order_counts = validated.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("validated"),
             F.count_if(~F.col("is_dirty")).alias("clean"),
@@ -287,6 +297,7 @@ def run_loads(
         )
         records = (
             runs.join(line_counts, "batch_id", "left")
+            .join(aside_counts, "batch_id", "left")
             .join(order_counts, "batch_id", "left")
             .select(
                 "batch_id",
@@ -300,7 +311,7 @@ def run_loads(
         )
         if before_commit is not None:
             before_commit()
-        records.coalesce(1).write.mode("append").parquet(store.runs)
+        records.repartition(1).write.mode("append").parquet(store.runs)
     finally:
         classified.unpersist()
         validated.unpersist()

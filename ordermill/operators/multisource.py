@@ -35,9 +35,8 @@ def feed_rows(lines: DataFrame) -> DataFrame:
 
 
 def upload_rows(records: DataFrame, gate: DataFrame) -> DataFrame:
-    """Well-formed upload records; a column is lacking where the file's header has none.
-    The header table has one row per file, a size bounded by the file count."""
-    good = records.where(~F.col("malformed")).join(F.broadcast(gate.select("file_name", "missing")), "file_name", "left")
+    """Well-formed upload records; a column is lacking where the file's header has none."""
+    good = records.where(~F.col("malformed")).join(gate.select("file_name", "missing"), "file_name", "left")
     return _shape(good, "upload", "file_name", "record_no", F.coalesce(F.col("missing"), F.array().cast("array<string>")))
 
 
@@ -47,10 +46,10 @@ def api_rows(records: DataFrame) -> DataFrame:
     r = F.col("record")
 
     def text(key: str):
-        v = F.try_variant_get(F.parse_json(r), f"$.{key}", "variant")
+        v = F.try_variant_get(F.try_parse_json(r), f"$.{key}", "variant")
         return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
-    amount = F.try_variant_get(F.parse_json(r), "$.amount", "variant")
+    amount = F.try_variant_get(F.try_parse_json(r), "$.amount", "variant")
     kind = F.schema_of_variant(amount)
     numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
     shaped = records.select(

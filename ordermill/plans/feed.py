@@ -189,16 +189,3 @@ def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: approximate median, 90th and 99th percentile order value."""
     return marts.approx_value_quantiles(_clean(spark, data_dir))
-
-
-def quality_check_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact-table checks over a whole-feed load, one row per check."""
-    fact = _clean(spark, data_dir)
-    return quality.fact_check_suite(fact, marts.daily_summary(fact))
-
-
-def fact_jsonl_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean orders as one JSON object per line, null fields kept."""
-    from ordermill.sources.jsonl import orders_as_json
-
-    return orders_as_json(_clean(spark, data_dir))

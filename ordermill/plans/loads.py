@@ -118,7 +118,7 @@ def raw_to_serving_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inc.run_loads(spark, _lines(spark, data_dir), store)
     serving = marts.daily_summary(inc.read_staging(spark, store))
     path = f"{store.root}/serving/daily_orders_summary"
-    serving.select("order_date", "count", "total_amount").coalesce(1).write.mode("overwrite").csv(path, header=True)
+    serving.select("order_date", "count", "total_amount").repartition(1).write.mode("overwrite").csv(path, header=True)
     schema = "order_date date, count bigint, total_amount decimal(28,2)"
     return marts.sort_by_date(spark.read.schema(schema).csv(path, header=True))
 

@@ -65,9 +65,12 @@ def fetch_pages(
     timeout: float = 5.0,
     max_attempts: int = 3,
     backoff: float = 0.5,
-    partitions: int | None = None,
+    urls_per_task: int = 20,
 ) -> DataFrame:
-    """One row per distinct ``url`` of ``urls``: attempts, final status, body and error."""
+    """One row per distinct ``url`` of ``urls``: attempts, final status, body and error.
+
+    Fetching is waiting, so the urls are spread over as many tasks as their number asks for.
+    """
 
     def run(batches):
         for pdf in batches:
@@ -75,5 +78,5 @@ def fetch_pages(
             yield pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames())
 
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    spread = distinct.repartition(partitions, "url") if partitions else distinct
-    return spread.mapInPandas(run, FETCH_SCHEMA)
+    tasks = max(1, -(-distinct.count() // urls_per_task))
+    return distinct.repartition(tasks, "url").mapInPandas(run, FETCH_SCHEMA)

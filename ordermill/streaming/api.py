@@ -64,13 +64,13 @@ def run_api_stream(spark: SparkSession, landing: str, root: str, files_per_batch
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.committed(spark).where(F.col("batch_id") == batch_id).limit(1).count():
             return
-        is_array = F.coalesce(F.schema_of_variant(F.try_parse_json("body")).startswith("ARRAY"), F.lit(False))
-        successes = batch.where((F.col("status_code") == 200) & is_array)
+        successes = batch.where((F.col("status_code") == 200) & api.is_json_array(F.col("body")))
         records, _ = api.split_pages(successes)
         # One row per url landed so far: a size bounded by the page count.
         seen = store.landed(spark).select("url").distinct()
-        new = records.join(seen, "url", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        new.write.mode("append").parquet(store.records)
+        # A batch that stopped before its commit is replayed into the same folder.
+        new = records.join(seen, "url", "left_anti").select("url", "position", "record", "order_id")
+        new.write.mode("overwrite").parquet(f"{store.records}/batch_id={batch_id}")
         written = _read_or_empty(spark, store.records, RECORD_SCHEMA).where(F.col("batch_id") == batch_id)
         write_json_lines(written.select(F.col("record").alias("json")), f"{store.lines}/batch={batch_id}")
         spark.createDataFrame([(batch_id, batch_id)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(store.commits)

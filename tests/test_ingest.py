@@ -179,9 +179,19 @@ def test_fetch_retries_only_transient_errors(spark):
     from ordermill.sources.http import fetch_pages
 
     urls = spark.createDataFrame([("u-ok",), ("u-404",), ("u-500",), ("u-down",), ("u-ok",)], "url string")
-    got = {r["url"]: r for r in fetch_pages(urls, fetch=StubServer(), backoff=0.0, partitions=1).collect()}
+    got = {r["url"]: r for r in fetch_pages(urls, fetch=StubServer(), backoff=0.0).collect()}
     assert len(got) == 4
     assert (got["u-ok"]["attempts"], got["u-ok"]["status_code"]) == (1, 200)
     assert (got["u-404"]["attempts"], got["u-404"]["status_code"]) == (1, 404)
     assert (got["u-500"]["attempts"], got["u-500"]["status_code"]) == (3, 200)
     assert (got["u-down"]["attempts"], got["u-down"]["status_code"], got["u-down"]["error"]) == (3, None, "timeout")
+
+
+def test_pages_with_repeated_keys_or_null_records_are_split(spark):
+    bodies = ['[{"order_id":"A1","note":1,"note":2},null]', '[{"order_id":"A2"}', '{"order_id":"A3"}', '[{"order_id":"A4","note":1,"note":2}] tail']
+    rows = [(f"u{i}", 1, None, i, 200, None, b) for i, b in enumerate(bodies)]
+    log = spark.createDataFrame(rows, "url string, attempt int, requested_at timestamp_ntz, response_id long, status_code int, error string, body string")
+    records, failures = api.split_pages(log)
+    assert [(r.url, r.position, r.order_id) for r in records.orderBy("position").collect()] == [("u0", 0, "A1"), ("u0", 1, None)]
+    assert {r.url for r in failures.collect()} == {"u1", "u2", "u3"}
+    assert api.typed_records(records).count() == 2

@@ -2,7 +2,7 @@
 one by one, reruns, a stop before the commit, backfill and the fact built from staging.
 
 The feed below is made up for the test. File A (1 June) carries the planted faults; file B
-(3 June) carries a new order, a later version of O001, a late row below the watermark, a
+(3 June) carries a new order, a later version of K310, a late row below the watermark, a
 line with a bad cursor and an exact copy of a line.
 """
 
@@ -20,25 +20,25 @@ B = "drop/orders_20260603_s00.csv"
 T0 = "2026-06-01 09:00:00"
 
 FEED = [
-    ("O001", "C01", "100.00", "paid", T0, T0, "web", A, 2),
-    ("O002", "C02", "1,950.00", "paid", T0, "2026-06-01 09:10:00", "web", A, 3),
-    ("O003", "C03", "", "paid", T0, T0, "app", A, 4),
-    ("O004", "", "80.00", "paid", T0, T0, "app", A, 5),
-    ("O005", "C05", "-50.00", "paid", T0, T0, "pos", A, 6),
-    ("O006", "C06", "70.00", "paid", "2026/06/05", T0, "pos", A, 7),
-    ("O007", "C07", "N/A", "pending", T0, T0, "web", A, 8),
-    ("O008", "C08", "300.00", "pending", T0, "2026-06-01 10:00:00", "web", A, 9),
-    ("O008", "C08", "300.00", "paid", T0, "2026-06-01 16:45:00", "web", A, 10),
-    ("O009", "C09", "0.00", "paid", T0, T0, "phone", A, 11),
-    ("O010", "C10", "40.00", "paid", "not_a_date", T0, "web", A, 12),
-    ("O011", "C11", "10.00", "paid", T0, "2026-06-01 12:00:00", "web", A, 13),
-    ("O011", "C11", "20.00", "paid", T0, "2026-06-01 12:00:00", "web", A, 14),
-    ("O012", "C12", "55.50", "cancelled", T0, T0, "marketplace", A, 15),
-    ("O013", "C13", "500.00", "paid", "2026-06-03 08:00:00", "2026-06-03 08:00:00", "web", B, 2),
-    ("O013", "C13", "500.00", "paid", "2026-06-03 08:00:00", "2026-06-03 08:00:00", "web", B, 2),
-    ("O001", "C01", "100.00", "cancelled", T0, "2026-06-03 09:00:00", "web", B, 3),
-    ("O014", "C14", "25.00", "paid", "2026-05-30 08:00:00", "2026-05-30 08:00:00", "app", B, 4),
-    ("O015", "C15", "60.00", "paid", "2026-06-02 08:00:00", "not_a_date", "app", B, 5),
+    ("K310", "B-71", "64.10", "paid", T0, T0, "web", A, 2),
+    ("K315", "B-72", "3,208.45", "cancelled", T0, "2026-06-01 11:32:08", "phone", A, 3),
+    ("K322", "B-73", "", "pending", T0, T0, "marketplace", A, 4),
+    ("K327", "", "17.95", "cancelled", T0, T0, "pos", A, 5),
+    ("K331", "B-75", "-6.40", "pending", T0, T0, "web", A, 6),
+    ("K333", "B-76", "91.00", "cancelled", "2026-13-01 10:00:00", T0, "phone", A, 7),
+    ("K338", "B-77", "N/A", "paid", T0, T0, "app", A, 8),
+    ("K340", "B-78", "412.30", "pending", T0, "2026-06-01 09:47:12", "app", A, 9),
+    ("K340", "B-78", "412.30", "cancelled", T0, "2026-06-01 18:05:30", "app", A, 10),
+    ("K342", "B-79", "0.00", "pending", T0, T0, "phone", A, 11),
+    ("K347", "B-80", "8.15", "pending", "yesterday", T0, "pos", A, 12),
+    ("K350", "B-81", "13.35", "paid", T0, "2026-06-01 12:20:00", "web", A, 13),
+    ("K350", "B-81", "31.53", "paid", T0, "2026-06-01 12:20:00", "web", A, 14),
+    ("K361", "B-82", "72.80", "cancelled", T0, T0, "marketplace", A, 15),
+    ("K402", "B-83", "655.00", "paid", "2026-06-03 08:00:00", "2026-06-03 08:00:00", "web", B, 2),
+    ("K402", "B-83", "655.00", "paid", "2026-06-03 08:00:00", "2026-06-03 08:00:00", "web", B, 2),
+    ("K310", "B-71", "64.10", "cancelled", T0, "2026-06-03 09:00:00", "web", B, 3),
+    ("K403", "B-84", "29.99", "paid", "2026-05-30 08:00:00", "2026-05-30 08:00:00", "app", B, 4),
+    ("K404", "B-85", "47.00", "paid", "2026-06-02 08:00:00", "24:61", "app", B, 5),
 ]
 SCHEMA = (
     "order_id string, customer_id string, amount string, status string, created_at string, "
@@ -69,7 +69,7 @@ def test_one_run_over_the_whole_feed(spark, feed_dir):
 def test_daily_replay_equals_runs_made_one_by_one(spark, feed_dir):
     replay = loads.replay_daily_runs(spark, feed_dir).orderBy("batch_id").collect()
     assert [_counts(r) for r in replay] == [(12, 6, 6, 0, 0), (2, 2, 0, 1, 1)]
-    assert [str(r["watermark"]) for r in replay] == ["2026-06-01 16:45:00", "2026-06-03 09:00:00"]
+    assert [str(r["watermark"]) for r in replay] == ["2026-06-01 18:05:30", "2026-06-03 09:00:00"]
 
     lines = _lines(spark, feed_dir)
     one_by_one = inc.LoadStore(fresh_dir(spark, "one-by-one"))
@@ -84,8 +84,8 @@ def test_daily_replay_equals_runs_made_one_by_one(spark, feed_dir):
     left = inc.read_staging(spark, replayed).select(*cols)
     right = inc.read_staging(spark, one_by_one).select(*cols)
     assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
-    # A later clean version is appended, not merged: O001 is in staging twice.
-    assert left.where(F.col("order_id") == "O001").count() == 2
+    # A later clean version is appended, not merged: K310 is in staging twice.
+    assert left.where(F.col("order_id") == "K310").count() == 2
 
 
 def test_reruns_add_nothing(spark, feed_dir):
@@ -97,6 +97,17 @@ def test_reruns_add_nothing(spark, feed_dir):
     ]
 
 
+def test_second_run_changes_nothing(spark, feed_dir):
+    lines, store = _lines(spark, feed_dir), inc.LoadStore(fresh_dir(spark, "second-run"))
+    inc.run_loads(spark, lines, store)
+    rejects = inc.read_rejects(spark, store).count()
+    second = inc.run_loads(spark, lines, store).first()
+    assert [second[c] for c in RUN if c != "skipped"] == [0, 0, 0, 0]
+    assert inc.read_rejects(spark, store).count() == rejects == 7
+    inc.run_loads(spark, lines, store, kind=inc.FULL)
+    assert inc.read_rejects(spark, store).count() == rejects
+
+
 def test_stop_before_commit_then_retry_loads_once(spark, feed_dir):
     row = loads.crash_retry_recovery(spark, feed_dir).first()
     assert (row["committed_batches"], row["staging_rows"], row["staging_orders"]) == (1, 8, 8)
@@ -110,10 +121,10 @@ def test_backfill_hides_earlier_batches(spark, feed_dir):
 
 def test_fact_keeps_latest_version_and_reconciles(spark, feed_dir):
     fact = {r["order_id"]: r for r in loads.fact_table_refresh(spark, feed_dir).collect()}
-    assert sorted(fact) == ["O001", "O002", "O008", "O009", "O011", "O012", "O013"]
-    assert fact["O001"]["status"] == "cancelled"
-    assert str(fact["O011"]["amount"]) == "10.00"
-    assert str(fact["O008"]["updated_at"]) == "2026-06-01 16:45:00"
+    assert sorted(fact) == ["K310", "K315", "K340", "K342", "K350", "K361", "K402"]
+    assert fact["K310"]["status"] == "cancelled"
+    assert str(fact["K350"]["amount"]) == "13.35"
+    assert str(fact["K340"]["updated_at"]) == "2026-06-01 18:05:30"
     grain = {r["stage"]: r for r in loads.check_grain(spark, feed_dir).collect()}
     assert (grain["staging"]["total_rows"], grain["staging"]["unique_orders"]) == (8, 7)
     assert (grain["fact"]["total_rows"], grain["fact"]["unique_orders"]) == (7, 7)

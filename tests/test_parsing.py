@@ -55,14 +55,14 @@ TIMES = [
     ("2026-03-08 02:30:00", "2026-03-08 02:30:00"),
     ("2026-6-1 9:12:00", "2026-06-01 09:12:00"),
     ("2026-06-01", None),
-    ("2026/06/05", None),
+    ("2024.11.23", None),
     ("2026-06-01T09:12:00", None),
     ("2026-06-01 09:12:00.5", None),
     ("2026-06-01 09:12:00 ", None),
     ("2026-02-30 00:00:00", None),
     ("2026-06-01 24:00:00", None),
     ("0000-01-01 00:00:00", None),
-    ("not_a_date", None),
+    ("next week", None),
     ("", None),
 ]
 
