@@ -34,6 +34,8 @@ from ordermill.llm.words import mix, shingle_sets, text_slices
 BAND_GROWTH = 1.3
 #: Hubs are used as long as all open pairs are more than so many times the open rows.
 FEW_PAIRS = 4
+#: A hub is worth comparing if it has so many signatures in common; the last step misses no pair.
+HUB_SIGNATURES = 4
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -158,11 +160,10 @@ def _similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
 
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of nodes that are similar enough, judged on their whole sets."""
-    return (
-        pairs.join(texts.withColumnRenamed("node", "a"), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("packed").alias("other")), "b")
-        .mapInArrow(lambda batches: _similar(batches, words, percent), "a long, b long")
-    )
+    one, two = texts.alias("one"), texts.alias("two")
+    both = pairs.join(one, F.col("a") == F.col("one.node")).join(two, F.col("b") == F.col("two.node"))
+    both = both.select("a", "b", F.col("one.packed").alias("packed"), F.col("two.packed").alias("other"))
+    return both.mapInArrow(lambda batches: _similar(batches, words, percent), "a long, b long")
 
 
 def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -190,11 +191,12 @@ def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
         if last:
             left = named.join(groups.select("signature"), "signature")
             right = left.select("signature", F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("component").alias("other"))
-            common = left.join(right, "signature").filter("component < other").groupBy(F.col("node").alias("a"), "b", "size", "other_size")
+            common = left.join(right, "signature").filter("component < other").filter(100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")).groupBy(F.col("node").alias("a"), "b", "size", "other_size")
             common = common.agg(F.sum(1 + F.col("signature").bitwiseAND(1)).alias("common")).filter("common > 1")
             pairs = common.mapInArrow(lambda batches: _plausible(batches, percent), "a long, b long")
         else:
             near = named.join(groups, "signature").filter("component <> hub_component").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("common"))
+            near = near.filter(F.col("common") >= HUB_SIGNATURES)
             pairs = near.groupBy("node").agg(F.max_by("hub", F.struct("common", "hub")).alias("b")).select(F.col("node").alias("a"), "b")
         new = _links(pairs, texts, words, percent).checkpoint()
         n = new.count()
