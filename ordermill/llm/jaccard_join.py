@@ -4,6 +4,9 @@ Two sets with a Jaccard similarity of at least 85 % differ in few elements for t
 about equal size are therefore cut alike: a hash deals the elements into partitions, so many that
 most have at most one difference, and each partition into parts. What a partition holds without
 one of its parts is a signature. Two similar sets share at least one, whichever elements differ.
+For that the number of signatures must grow with the sets. Larger sets are cut into partitions with
+one expected difference each, and a fixed number of these partitions are signatures as they are. Two
+similar sets then share enough of them but for odds of less than one in 10**9 (`missed_odds`).
 
 The work then runs on shared signatures only. Equal sets are one node. In every group of nodes
 with the same signature, nodes are first compared with one hub, which joins most copies in a
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -32,6 +36,12 @@ from ordermill.llm.words import mix, shingle_sets, text_slices
 
 #: Sets whose sizes lie between neighbouring bounds are cut alike.
 BAND_GROWTH = 1.3
+#: A large set has so many partitions as signatures, except those that hold fewer elements.
+LARGE_PARTITIONS, LEAST_ELEMENTS = 128, 3
+#: Below this similarity too few partitions would stay equal, and all sets are treated as small ones.
+LARGE_PERCENT = 80
+#: So many of them must be common to two similar large sets.
+LARGE_COMMON = 4
 #: Hubs are used as long as all open pairs are more than so many times the open rows.
 FEW_PAIRS = 4
 #: A hub is worth comparing if it has so many signatures in common; the last step misses no pair.
@@ -39,25 +49,35 @@ HUB_SIGNATURES = 4
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
-    """For every band: smallest size, partitions, parts of each, and partitions that a set may leave out."""
+    """For every band: smallest size, partitions, parts of each (1: large sets), and partitions that a set may leave out."""
     bands, low = [], 1
     while low <= largest:
         high = max(low + 1, int(low * BAND_GROWTH))
         differing = 2 * (high - 1) * (100 - percent) // (100 + percent)
-        spare = (differing // 2 + 1) // 8
-        bands.append((low, (differing // 2 + 1 + 2 * spare) * (differing > 0), 2 if high > 100 else 4, spare))
+        if percent >= LARGE_PERCENT and 5 * differing >= 4 * LARGE_PARTITIONS:
+            bands.append((low, max(differing, LARGE_PARTITIONS), 1, 0))
+        else:
+            spare = (differing // 2 + 1) // 8
+            bands.append((low, (differing // 2 + 1 + 2 * spare) * (differing > 0), 2 if high > 100 else 4, spare))
         low = high
     return np.array(bands)
 
 
+def missed_odds(percent: int, size: int) -> float:
+    """The odds that two large sets of that size, exactly ``percent`` % alike, share too few signatures."""
+    bands = size_bands(percent, size)
+    partitions = bands[np.searchsorted(bands[:, 0], size, "right") - 1, 1]
+    differing = 2 * size * (100 - percent) / (100 + percent)
+    equal = (size - differing / 2) / partitions
+    few = sum(math.exp(-equal) * equal**k / math.factorial(k) for k in range(LEAST_ELEMENTS))
+    hit = math.exp(-differing / partitions) * (1 - few)
+    return sum(math.comb(LARGE_PARTITIONS, k) * hit**k * (1 - hit) ** (LARGE_PARTITIONS - k) for k in range(LARGE_COMMON))
+
+
 def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of all sets, and the number of the set that each belongs to.
 
-    A set leaves out its ``spare`` partitions with the smallest contents, which unrelated sets share
-    by chance; there are twice as many partitions to spare as one set leaves out. With two parts to a
-    partition, each difference takes away one common signature at most, so similar sets have two or
-    more in common; they are even numbers. Small sets have four parts and odd signatures, of which
-    one may be all.
+    A set belongs to the band of its size, and to the next one if that may hold similar sets.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     bands = size_bands(percent, int(sizes.max(initial=1)) * 2)
@@ -65,13 +85,41 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
     near_next = sizes * 100 >= percent * bands[np.minimum(own + 1, len(bands) - 1), 0]
     which = np.concatenate((np.flatnonzero(sizes), np.flatnonzero((sizes > 0) & near_next & (own + 1 < len(bands)))))
     band = own[which] + (np.arange(len(which)) >= np.count_nonzero(sizes))
-    cut = bands[band, 1] > 0
-    which, band = which[cut], band[cut]
-    if not len(which):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    large = bands[band, 2] == 1
+    small = (bands[band, 1] > 0) & ~large
+    parts = [f(sets, which[rows], band[rows], bands) for f, rows in ((_small_signatures, small), (_large_signatures, large)) if rows.any()]
+    none = (np.empty(0, np.uint64), np.empty(0, np.int64))
+    return tuple(np.concatenate(columns) for columns in zip(none, *parts, strict=True))
+
+
+def _large_signatures(sets: list[np.ndarray], which: np.ndarray, band: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The contents of the first partitions; they are even numbers."""
+    elements = np.concatenate([sets[i] for i in which])
+    view = np.repeat(np.arange(len(which)), [len(sets[i]) for i in which])
+    dealt = mix(elements ^ np.uint64(0x5851F42D4C957F2D))
+    partition = (dealt >> np.uint64(32)).astype(np.int64) * bands[band, 1][view] >> 32
+    used = partition < LARGE_PARTITIONS
+    slot = (view * LARGE_PARTITIONS + partition)[used]
+    content = np.zeros(len(which) * LARGE_PARTITIONS, np.uint64)
+    np.add.at(content, slot, mix(elements[used]))
+    enough = np.flatnonzero(np.bincount(slot, minlength=len(content)) >= LEAST_ELEMENTS)
+    row = enough // LARGE_PARTITIONS
+    place = (band[row] * 1_000_003 + enough % LARGE_PARTITIONS) * 4
+    return mix(content[enough] + mix(place.astype(np.uint64))) & ~np.uint64(1), which[row]
+
+
+def _small_signatures(sets: list[np.ndarray], which: np.ndarray, band: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What partitions hold without one of their parts.
+
+    A set leaves out its ``spare`` partitions with the smallest contents, which unrelated sets share
+    by chance; there are twice as many partitions to spare as one set leaves out. With two parts to a
+    partition, each difference takes away one common signature at most, so similar sets have two or
+    more in common; they are even numbers. Small sets have four parts and odd signatures, of which
+    one may be all.
+    """
     _, partitions, parts, spare = bands[band].T
     elements = np.concatenate([sets[i] for i in which])
-    view = np.repeat(np.arange(len(which)), sizes[which])
+    view = np.repeat(np.arange(len(which)), [len(sets[i]) for i in which])
     first = np.concatenate(([0], np.cumsum(partitions * 4)))
     dealt = mix(elements ^ np.uint64(0x5851F42D4C957F2D))
     partition = (dealt >> np.uint64(32)).astype(np.int64) * partitions[view] >> 32
@@ -128,7 +176,7 @@ def _plausible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         bands = size_bands(percent, int(large.max(initial=1)))
         band = bands[np.searchsorted(bands[:, 0], large, "right") - 1]
         most_different = (small + large) * (100 - percent) // (100 + percent)
-        needed = np.where(band[:, 2] == 2, 2 * (band[:, 1] - 2 * band[:, 3]) - most_different, 2)
+        needed = np.select([band[:, 2] == 1, band[:, 2] == 2], [LARGE_COMMON, 2 * (band[:, 1] - 2 * band[:, 3]) - most_different], 2)
         keep = (batch["common"].to_numpy() >= needed) & (100 * small >= percent * large)
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 

@@ -64,3 +64,16 @@ def test_components_of_a_long_path_and_repeated_rows(spark):
     docs = frame(spark, [words(1, 30)] * 3)
     assert [r.component_id for r in jaccard_join.near_duplicate_groups(docs.union(docs)).collect()] == [0] * 6
     assert jaccard_join.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_large_sets_at_the_threshold_share_enough_signatures(percent):
+    bands = jaccard_join.size_bands(percent, 30_000)
+    large = bands[bands[:, 2] == 1, 0]
+    assert max(jaccard_join.missed_odds(percent, int(n)) for n in [*large, *(large[1:] - 1)]) < 1e-9
+    r = np.random.Generator(np.random.PCG64(5))
+    for size in r.integers(large[0], 12_000, 60):
+        only = int(size) * (100 - percent) // (100 + percent)
+        elements = r.integers(0, 2**63, size + only, dtype=np.uint64)
+        found, of = jaccard_join.signatures([np.sort(elements[:size]), np.sort(elements[only:])], percent)
+        assert len(np.intersect1d(found[of == 0], found[of == 1])) >= jaccard_join.LARGE_COMMON
