@@ -203,19 +203,37 @@ def _similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
                 at = np.searchsorted(b, a)
                 shared = int((b[np.minimum(at, len(b) - 1)] == a).sum())
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield pa.record_batch([part["a"], part["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield part.select([c for c in part.schema.names if c not in ("packed", "other")]).filter(pa.array(keep, pa.bool_()))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of nodes that are similar enough, judged on their whole sets."""
     one, two = texts.alias("one"), texts.alias("two")
     both = pairs.join(one, F.col("a") == F.col("one.node")).join(two, F.col("b") == F.col("two.node"))
-    both = both.select("a", "b", F.col("one.packed").alias("packed"), F.col("two.packed").alias("other"))
-    return both.mapInArrow(lambda batches: _similar(batches, words, percent), "a long, b long")
+    both = both.select(*pairs.columns, F.col("one.packed").alias("packed"), F.col("two.packed").alias("other"))
+    return both.mapInArrow(lambda batches: _similar(batches, words, percent), pairs.schema)
+
+
+def _merged(found: DataFrame, moves: DataFrame) -> DataFrame:
+    """``found`` after each component in ``moves.node`` has joined ``moves.component``.
+
+    Moves lead to other moves but never in a circle; each pass halves the way to the last one.
+    """
+    further = lambda rows: rows.join(moves.select(F.col("node").alias("component"), F.col("component").alias("next")), "component", "left")
+    while True:
+        passed = further(moves).select("node", F.coalesce("next", "component").alias("component"), F.col("next").isNotNull().alias("moved")).checkpoint()
+        if passed.filter("moved").isEmpty():
+            return further(found).select("node", F.coalesce("next", "component").alias("component")).union(moves).checkpoint()
+        moves = passed.select("node", "component")
 
 
 def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``node`` and ``component`` of the sets that link to a different set."""
+    """``node`` and ``component`` of the sets that link to a different set.
+
+    A group's hub is of the component that comes first in an order drawn anew for every step, so
+    components that join a hub's component never do so in a circle. Until the end it is enough that
+    nodes with the same component are linked; the components of all links are found once, at the end.
+    """
     spark = nodes.sparkSession
     repeated = key_filter(spark, repeated_keys(nodes.select(F.explode("signatures").alias("signature")), "signature"), "signature")
     rows = nodes.select("node", "n_shingles", "signatures").mapInArrow(lambda batches: _shared(batches, repeated.value), "signature long, node long, size long")
@@ -229,12 +247,12 @@ def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
     linked, most = True, 0
     for step in itertools.count():
         named = members.join(found, "node", "left").select("signature", "node", "size", F.coalesce("component", "node").alias("component"))
-        rank = F.struct(F.xxhash64("node", F.lit(step)).alias("rank"), F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+        rank = F.struct(F.xxhash64("component", F.lit(step)).alias("rank"), F.col("component").alias("hub_component"), F.xxhash64("node", F.lit(step)).alias("second"), F.col("node").alias("hub"))
         groups = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(rank).alias("hub"), F.count(F.lit(1)).alias("rows"))
         groups = groups.filter("low <> high").select("signature", "hub.hub", "hub.hub_component", "rows").checkpoint()
         total = groups.agg(F.sum("rows").alias("rows"), F.sum(F.col("rows").cast("double") ** 2).alias("pairs")).first()
         if total.rows is None:
-            return found
+            return components(links)
         last = not linked or total.pairs < FEW_PAIRS * total.rows
         if last:
             left = named.join(groups.select("signature"), "signature")
@@ -243,18 +261,21 @@ def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
             common = common.agg(F.sum(1 + F.col("signature").bitwiseAND(1)).alias("common")).filter("common > 1")
             pairs = common.mapInArrow(lambda batches: _plausible(batches, percent), "a long, b long")
         else:
-            near = named.join(groups, "signature").filter("component <> hub_component").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("common"))
+            near = named.join(groups, "signature").filter("component <> hub_component").groupBy("node", "component", "hub", "hub_component").agg(F.count(F.lit(1)).alias("common"))
             near = near.filter(F.col("common") >= HUB_SIGNATURES)
-            pairs = near.groupBy("node").agg(F.max_by("hub", F.struct("common", "hub")).alias("b")).select(F.col("node").alias("a"), "b")
+            nearest = near.groupBy("node").agg(F.max(F.struct("common", "hub", "component", "hub_component")).alias("best"))
+            pairs = nearest.select(F.col("node").alias("a"), F.col("best.hub").alias("b"), "best.component", "best.hub_component")
         new = _links(pairs, texts, words, percent).checkpoint()
         n = new.count()
         most = max(most, n)
         linked = 10 * n > most
-        if n:
-            links = links.union(new)
-            found = components(links).checkpoint()
+        links = links.union(new.select("a", "b"))
         if last:
-            return found
+            return components(links)
+        if n:
+            lowest = F.min(F.struct(F.xxhash64("hub_component", F.lit(step)).alias("rank"), "hub_component"))
+            moves = new.groupBy("component").agg(lowest.alias("to")).select(F.col("component").alias("node"), F.col("to.hub_component").alias("component"))
+            found = _merged(found, moves.checkpoint())
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
