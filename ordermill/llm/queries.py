@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import decontamination, fingerprints, jaccard_join, language, line_dedup, passages, pieces, quality, repeats
+from ordermill.llm import decontamination, fingerprints, jaccard_join, language, line_dedup, passages, pieces, quality, ranking, repeats
 from ordermill.sources.tables import read_table
 
 
@@ -63,3 +63,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's encoding and decoding."""
     return pieces.encoding_digests(documents(spark, data_dir), pieces.default_model())
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranking.rank_documents(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), k=10)
