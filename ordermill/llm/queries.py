@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import decontamination, fingerprints, jaccard_join, language, line_dedup, passages, pieces, quality, ranking, repeats
+from ordermill.llm import decontamination, fingerprints, jaccard_join, language, line_dedup, passages, pieces, quality, ranking, repeats, whitening
 from ordermill.sources.tables import read_table
 
 
@@ -68,3 +68,9 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best by their words."""
     return ranking.rank_documents(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to unit variance."""
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
