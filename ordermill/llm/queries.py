@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import decontamination, fingerprints, jaccard_join, language, line_dedup, passages, pieces, quality, ranking, repeats, whitening
+from ordermill.llm import decontamination, fingerprints, jaccard_join, language, line_dedup, passages, pieces, quality, ranking, repeats, secret_scan, whitening
 from ordermill.sources.tables import read_table
 
 
@@ -74,3 +74,12 @@ def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding on the four leading principal components, scaled to unit variance."""
     white = whitening.whiten(read_table(spark, data_dir, "embeddings"))
     return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets each document holds and where, with a digest of the certain ones."""
+    found = secret_scan.find_secrets(documents(spark, data_dir))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(secret_scan.BASE_KINDS))
+    return found.select("doc_id", *map(count, secret_scan.BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
