@@ -8,23 +8,15 @@ split, which must follow quotes across lines, runs in Python: one file at a time
 
 from __future__ import annotations
 
-import csv
-import io
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ordermill.functions.csv_text import BOM, parse_records, split_text
 from ordermill.operators.cleaning import FEED_COLUMNS
+from ordermill.sources.csv_folder import record_schema
 
-BOM = "﻿"
-
-RECORD_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("record_no", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in FEED_COLUMNS]
-    + [T.StructField("malformed", T.BooleanType()), T.StructField("raw", T.StringType())]
-)
+RECORD_SCHEMA = record_schema(FEED_COLUMNS)
 
 
 def repeated_receipts(files: DataFrame) -> DataFrame:
@@ -51,16 +43,17 @@ def latest_receipts(files: DataFrame) -> DataFrame:
 
 
 def header_gate(files: DataFrame, expected=FEED_COLUMNS) -> DataFrame:
-    """Per file, the header found on its first line beside the expected column list, the
-    missing and extra names and a verdict: missing_columns, extra_columns, reordered or ok."""
-    want = F.array(*[F.lit(c) for c in expected])
+    """The verdict of ``judge_headers`` on the first line of each file's latest receipt."""
     text = F.regexp_replace(F.col("content"), "^" + BOM, "")
     first_line = F.regexp_replace(F.split(text, "\n", 2)[0], "\r$", "")
-    found = F.split(first_line, ",")
-    checked = latest_receipts(files).select(
-        "file_name",
-        found.alias("header"),
-    ).select(
+    return judge_headers(latest_receipts(files).select("file_name", first_line.alias("header")), expected)
+
+
+def judge_headers(headers: DataFrame, expected=FEED_COLUMNS) -> DataFrame:
+    """Per file, the names on its first line (``header``) beside the expected column list, the
+    missing and extra names and a verdict: missing_columns, extra_columns, reordered or ok."""
+    want = F.array(*[F.lit(c) for c in expected])
+    checked = headers.select("file_name", F.split("header", ",").alias("header")).select(
         "file_name",
         "header",
         F.filter(want, lambda c: ~F.array_contains(F.col("header"), c)).alias("missing"),
@@ -81,28 +74,13 @@ def split_records(file_name: str, content: str, columns=FEED_COLUMNS):
     The header binds names to positions; a record with another field count is malformed
     and keeps its raw text instead of values. Blank lines are skipped.
     """
-    if content.startswith(BOM):
-        content = content[1:]
-    # An unclosed quote may run to the end of the file; let such a field be any length.
-    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
-    lines = io.StringIO(content, newline="").readlines()
-    reader = csv.reader(iter(lines))
+    texts = list(split_text(content))
     header = None
-    consumed = 0
-    record_no = 0
-    for fields in reader:
-        start, consumed = consumed, reader.line_num
-        if not fields:
-            continue
+    for record_no, (text, fields) in enumerate(zip(texts, parse_records(texts), strict=True)):
         if header is None:
-            header = {}
-            for i, name in enumerate(fields):
-                header.setdefault(name, i)
-            width = len(fields)
-            continue
-        record_no += 1
-        if len(fields) != width:
-            raw = "".join(lines[start:consumed]).removesuffix("\n").removesuffix("\r")
+            width, header = len(fields), {name: i for i, name in reversed(list(enumerate(fields)))}
+        elif len(fields) != width:
+            raw = text.removesuffix("\n").removesuffix("\r")
             yield (file_name, record_no, *([None] * len(columns)), True, raw)
         else:
             values = [fields[header[c]] if c in header else None for c in columns]
