@@ -17,18 +17,20 @@ object stores, and a task lost mid-write is simply rerun by Spark.
 Daily runs are computed together: each run's watermark is the greater of the previous
 watermark and the newest cursor it considered, so the watermark before delivery date D is
 the running maximum of the per-date maxima of all earlier dates. That turns a sequence of
-runs into one set-based job (one scan, one shuffle for dedup) whose result is exactly that
-of running them one after another.
+runs into one set-based job (one scan for the watermarks, one scan and one shuffle to load) whose
+result is exactly that of running them one after another.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,9 +40,8 @@ from ordermill.operators.cleaning import (
     FEED_COLUMNS,
     FILE_ORDER,
     LINE_KEY,
-    distinct_lines,
+    rejection_reasons,
     typed_orders,
-    validate,
     with_cursor,
 )
 
@@ -176,58 +177,63 @@ def read_rejects(spark: SparkSession, store: LoadStore) -> DataFrame:
     return rejects.join(F.broadcast(runs), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def _runs_table(classified: DataFrame, start_wm: Column, first_batch: int, by_date: bool) -> DataFrame:
-    """One row per run: batch id, delivery date, watermark before and after.
+class Run(NamedTuple):
+    """One load run: its batch, the delivery date it reads (null for all lines) and the watermark before and after it."""
 
-    There is one row per delivery date, so this table is bounded by the calendar, not by
-    the volume of data; its running maximum is a single small ordered window.
-    """
-    if not by_date:
-        per_date = classified.agg(F.max("cursor").alias("_day_max")).select(
-            F.lit(None).cast("date").alias("delivery_date"), "_day_max"
-        )
-    else:
-        per_date = classified.groupBy("delivery_date").agg(F.max("cursor").alias("_day_max"))
-    w = Window.orderBy(F.col("delivery_date").asc_nulls_first())
-    before = F.max("_day_max").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    upto = F.max("_day_max").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return per_date.select(
-        "delivery_date",
-        (F.row_number().over(w) + F.lit(first_batch - 1)).cast("bigint").alias("batch_id"),
-        F.greatest(start_wm, before).alias("watermark_before"),
-        F.greatest(start_wm, upto).alias("watermark"),
-    )
+    batch_id: int
+    delivery_date: date | None
+    watermark_before: datetime
+    watermark: datetime
+
+
+RUN_PLAN = "batch_id bigint, batch_date date, watermark_before timestamp_ntz, watermark timestamp_ntz"
 
 
-def plan_runs(
-    lines: DataFrame, start_watermark: str, first_batch: int, by_date: bool
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The set-based plan of one or many runs over raw lines.
+def plan_runs(lines: DataFrame, start_watermark: str, first_batch: int, by_date: bool) -> list[Run]:
+    """The runs that load ``lines``, one for each delivery date or one for all.
 
-    Returns ``(runs, classified, validated)``: the per-run table, every distinct line with
-    its cursor, batch id and status (``considered``, ``skipped`` or ``set_aside``), and the
-    latest considered version per (batch, order) with its reasons.
+    Reads only file names and change times, and returns one entry per date, so the list is bounded by the calendar.
     """
-    start_wm = F.lit(start_watermark).cast("timestamp_ntz")
-    d = with_cursor(distinct_lines(lines.select(*LINE_KEY, *FEED_COLUMNS)))
-    d = d.withColumn("delivery_date", delivery_date("file_name") if by_date else F.lit(None).cast("date"))
-    runs = _runs_table(d, start_wm, first_batch, by_date)
-    # One row per delivery date: its size is bounded by the number of days, so it is
-    # broadcast to the lines instead of shuffling them.
-    r = F.broadcast(runs.select(F.col("delivery_date").alias("_d"), "batch_id", "watermark_before"))
-    classified = d.join(r, d["delivery_date"].eqNullSafe(r["_d"])).drop("_d")
+    day = delivery_date("file_name") if by_date else F.lit(None).cast("date")
+    newest = with_cursor(lines.select("file_name", "updated_at")).groupBy(day.alias("day")).agg(F.max("cursor").alias("newest")).collect()
+    if not by_date and not newest:
+        newest = [(None, None)]
+    runs: list[Run] = []
+    watermark = datetime.fromisoformat(start_watermark)
+    for batch_id, (day, cursor) in enumerate(sorted(newest, key=lambda r: (r[0] is not None, r[0])), first_batch):
+        runs.append(Run(batch_id, day, watermark, max(watermark, cursor or watermark)))
+        watermark = runs[-1].watermark
+    return runs
+
+
+def with_run(spark: SparkSession, lines: DataFrame, runs: list[Run], by_date: bool) -> DataFrame:
+    """Lines with their cursor, the batch that reads them and their ``load_status``: ``considered``,
+    ``skipped`` (at or below the watermark) or ``set_aside`` (no valid cursor)."""
+    plan = F.broadcast(spark.createDataFrame(runs, RUN_PLAN).drop("watermark"))
+    day = delivery_date("file_name") if by_date else F.lit(None).cast("date")
     status = (
         F.when(F.col("cursor").isNull(), "set_aside")
         .when(F.col("cursor") <= F.col("watermark_before"), "skipped")
         .otherwise("considered")
     )
-    classified = classified.withColumn("load_status", status).drop("watermark_before")
-    considered = classified.where(F.col("load_status") == "considered")
-    w = Window.partitionBy("batch_id", "order_id").orderBy(
-        F.col("cursor").desc(), *[F.col(c).asc() for c in FILE_ORDER]
-    )
-    latest = considered.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    return runs, classified, validate(latest)
+    d = with_cursor(lines.select(*LINE_KEY, *FEED_COLUMNS)).withColumn("_day", day)
+    return d.join(plan, F.col("_day").eqNullSafe(F.col("batch_date"))).withColumn("load_status", status).drop("_day", "watermark_before")
+
+
+def run_outcome(lines: DataFrame) -> DataFrame:
+    """What the runs make of their lines (from ``with_run``): the latest considered version per batch and
+    order, judged by the rules, and every distinct line that was skipped or set aside.
+
+    One window does both. Considered lines compete within their order; any other line only with its
+    own copies. ``row_number() = 1`` cuts hot keys down before the shuffle.
+    """
+    considered = F.col("load_status") == "considered"
+    of_order = F.when(considered, F.col("order_id"))
+    of_line = F.when(~considered, F.struct(*LINE_KEY))
+    w = Window.partitionBy("batch_id", "load_status", of_order, of_line).orderBy(F.col("cursor").desc(), *FILE_ORDER)
+    kept = lines.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    reasons = F.when(considered, rejection_reasons()).when(F.col("load_status") == "set_aside", F.array(F.lit(BAD_CURSOR))).otherwise(F.array().cast("array<string>"))
+    return kept.withColumn("reasons", reasons).withColumn("is_dirty", considered & (F.size("reasons") > 0))
 
 
 def _write_attempt(df: DataFrame, path: str, attempt: str) -> None:
@@ -235,11 +241,8 @@ def _write_attempt(df: DataFrame, path: str, attempt: str) -> None:
 
     Rows are rebalanced by ``batch_id`` and sorted by it within each file, so a batch sits
     in few files and row-group statistics skip the others; adaptive execution splits a
-    batch larger than the advisory partition size into several files. Without rows nothing
-    is written.
+    batch larger than the advisory partition size into several files.
     """
-    if df.isEmpty():
-        return
     (
         df.hint("rebalance", "batch_id")
         .sortWithinPartitions("batch_id")
@@ -260,60 +263,36 @@ def run_loads(
     """Runs one load (or, with ``by_date``, one load per delivery date in date order) into
     ``store`` and returns the committed run records.
 
-    The stored watermark is read once; a ``full`` run starts from the default watermark.
+    The stored watermark is read once; a ``full`` run starts from the default watermark. ``lines`` are
+    read twice: once for the watermarks, from two columns, and once to load them.
     Data is written before the run records are appended; ``before_commit`` is called in
     between (a hook for orchestration and for testing a stop at that point).
     """
     last, stored = run_summary(spark, store)
     attempt = uuid.uuid4().hex
-    start = DEFAULT_WATERMARK if kind == FULL else stored
-    runs, classified, validated = plan_runs(lines, start, last + 1, by_date)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
+    runs = plan_runs(lines, DEFAULT_WATERMARK if kind == FULL else stored, last + 1, by_date)
+    outcome = run_outcome(with_run(spark, lines, runs, by_date))
+    if kind != FULL and last:
+        # Lines without a valid cursor are never below the watermark; an earlier run has them already.
+        known = read_rejects(spark, store).where(F.array_contains("reasons", BAD_CURSOR)).select(*LINE_KEY, F.lit("set_aside").alias("load_status")).distinct()
+        outcome = outcome.join(known, [*LINE_KEY, "load_status"], "left_anti")
+    outcome = outcome.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch_dates = F.broadcast(runs.select("batch_id", F.col("delivery_date").alias("batch_date")))
-        clean = typed_orders(validated.where(~F.col("is_dirty")), keep=["batch_id"]).join(batch_dates, "batch_id")
-        _write_attempt(clean.select(*STAGING_COLUMNS, "batch_id"), store.staging, attempt)
-        set_aside = classified.where(F.col("load_status") == "set_aside").withColumn(
-            "reasons", F.array(F.lit(BAD_CURSOR))
-        )
-        if kind != FULL:
-            # Lines without a valid cursor are never below the watermark; an earlier run has them already.
-            known = read_rejects(spark, store).where(F.array_contains("reasons", BAD_CURSOR)).select(*LINE_KEY).distinct()
-            set_aside = set_aside.join(known, list(LINE_KEY), "left_anti")
-        rejects = set_aside.select(*REJECT_COLUMNS, "batch_id").unionByName(
-            validated.where(F.col("is_dirty")).select(*REJECT_COLUMNS, "batch_id")
-        )
-        _write_attempt(rejects, store.rejects, attempt)
-
-        line_counts = classified.groupBy("batch_id").agg(
-            F.count_if(F.col("load_status") == "skipped").alias("skipped"),
-        )
-        aside_counts = set_aside.groupBy("batch_id").agg(F.count(F.lit(1)).alias("set_aside"))
-        order_counts = validated.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("validated"),
-            F.count_if(~F.col("is_dirty")).alias("clean"),
-            F.count_if(F.col("is_dirty")).alias("dirty"),
-        )
-        records = (
-            runs.join(line_counts, "batch_id", "left")
-            .join(aside_counts, "batch_id", "left")
-            .join(order_counts, "batch_id", "left")
-            .select(
-                "batch_id",
-                F.lit(attempt).alias("attempt"),
-                F.lit(kind).alias("kind"),
-                "delivery_date",
-                "watermark",
-                *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["validated", "clean", "dirty", "skipped", "set_aside"]],
-                F.lit(source_batch).cast("bigint").alias("source_batch"),
-            )
-        )
-        if before_commit is not None:
-            before_commit()
-        records.repartition(1).write.mode("append").parquet(store.runs)
+        status, dirty = F.col("load_status"), F.col("is_dirty")
+        named = {"validated": status == "considered", "clean": (status == "considered") & ~dirty, "dirty": dirty, "skipped": status == "skipped", "set_aside": status == "set_aside"}
+        counts = {r["batch_id"]: r for r in outcome.groupBy("batch_id").agg(*[F.count_if(rule).alias(name) for name, rule in named.items()]).collect()}
+        if any(r["clean"] for r in counts.values()):
+            clean = typed_orders(outcome.where(named["clean"]), keep=["batch_date", "batch_id"])
+            _write_attempt(clean.select(*STAGING_COLUMNS, "batch_id"), store.staging, attempt)
+        if any(r["dirty"] or r["set_aside"] for r in counts.values()):
+            _write_attempt(outcome.where(dirty | named["set_aside"]).select(*REJECT_COLUMNS, "batch_id"), store.rejects, attempt)
     finally:
-        classified.unpersist()
-        validated.unpersist()
-    first = last + 1
-    return read_runs(spark, store).where(F.col("batch_id") >= first)
+        outcome.unpersist()
+    if before_commit is not None:
+        before_commit()
+    records = [
+        (r.batch_id, attempt, kind, r.delivery_date, r.watermark, *[counts[r.batch_id][c] if r.batch_id in counts else 0 for c in named], source_batch)
+        for r in runs
+    ]
+    spark.createDataFrame(records, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(store.runs)
+    return read_runs(spark, store).where(F.col("batch_id") > last)

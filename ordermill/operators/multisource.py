@@ -43,24 +43,11 @@ def upload_rows(records: DataFrame, gate: DataFrame) -> DataFrame:
 def api_rows(records: DataFrame) -> DataFrame:
     """API records as text fields: string values as they are, a numeric amount as its
     number text, other values and absent keys null. API records carry no channel."""
-    r = F.col("record")
-
-    def text(key: str):
-        v = F.try_variant_get(F.try_parse_json(r), f"$.{key}", "variant")
-        return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-
-    amount = F.try_variant_get(F.try_parse_json(r), "$.amount", "variant")
-    kind = F.schema_of_variant(amount)
-    numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    shaped = records.select(
+    f = lambda name: F.col(f"fields.{name}")
+    shaped = records.withColumn("fields", api.record_fields(F.col("record"))).select(
         "url",
         "position",
-        text("order_id").alias("order_id"),
-        text("customer_id").alias("customer_id"),
-        F.when(numeric, F.get_json_object(r, "$.amount")).when(kind == "STRING", F.variant_get(amount, "$", "string")).alias("amount"),
-        text("status").alias("status"),
-        text("created_at").alias("created_at"),
-        text("updated_at").alias("updated_at"),
+        *[(api.amount_text if c == "amount" else api.string_value)(f(c)).alias(c) for c in FEED_COLUMNS if c != "channel"],
         F.lit(None).cast("string").alias("channel"),
     )
     return _shape(shaped, "api", "url", "position", F.array(F.lit("channel")))

@@ -8,12 +8,13 @@ checkpoint directory and return the rows they wrote.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import api, cleaning, multisource, uploads
-from ordermill.sources.http import fetch_pages
+from ordermill.sources.http import Fetch, fetch_pages, http_get
 from ordermill.sources.jsonl import orders_as_json, write_json_lines
 from ordermill.sources.tables import read_table
 from ordermill.workspace import fresh_dir
@@ -80,6 +81,35 @@ def api_order_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.typed_records(records).select(*api.TYPED_COLUMNS)
 
 
+@dataclass
+class LandedPages:
+    """``pages``: one row per record of each landed url, or one without a record; ``failures``: urls that
+    did not land, with status, error and body; ``records``: how many records were landed."""
+
+    pages: DataFrame
+    failures: DataFrame
+    records: int
+
+
+def fetch_and_land(spark: SparkSession, urls: DataFrame, out_dir: str, fetch: Fetch = http_get, backoff: float = 0.5) -> LandedPages:
+    """Fetches every url (5 s timeout, up to three requests for timeouts and 5xx), writes the records of
+    all pages that are JSON arrays to ``out_dir/records`` as JSON lines and lists the failures.
+    If no url landed, the records of the last call stay as they are."""
+    run = f"{out_dir.rstrip('/')}/runs/{uuid.uuid4().hex}"
+    # Answers are written before anything reads them, so that no page is requested again.
+    fetch_pages(urls, fetch, backoff=backoff).write.parquet(f"{run}/answers")
+    answers = spark.read.parquet(f"{run}/answers")
+    elements = F.when(F.col("status_code") == 200, api.array_elements(F.col("body")))
+    judged = answers.withColumn("elements", elements).withColumn("landed", F.col("elements").isNotNull())
+    judged.select("url", F.col("attempts").alias("requests"), "status_code", "landed", F.posexplode_outer("elements").alias("position", "record")).write.parquet(f"{run}/pages")
+    judged.where(~F.col("landed")).select("url", "status_code", "error", "body").write.parquet(f"{run}/failures")
+    pages = spark.read.parquet(f"{run}/pages").withColumn("order_id", F.get_json_object("record", "$.order_id"))
+    landed = pages.agg(F.count_if("landed").alias("rows"), F.count("record").alias("records")).first()
+    if landed["rows"]:
+        write_json_lines(pages.where(F.col("record").isNotNull()).select(F.col("record").alias("json")), f"{out_dir}/records")
+    return LandedPages(pages, spark.read.parquet(f"{run}/failures"), landed["records"])
+
+
 def api_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per API page: attempts, final status, outcome and whether a retry is worth it."""
     return api.retry_plan(_responses(spark, data_dir))

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ordermill.operators import api, cleaning, uploads
+from ordermill.operators import api, cleaning, multisource, uploads
 from ordermill.plans import ingest
 
 HEADER = "order_id,customer_id,amount,status,created_at,updated_at,channel"
@@ -188,10 +188,15 @@ def test_fetch_retries_only_transient_errors(spark):
 
 
 def test_pages_with_repeated_keys_or_null_records_are_split(spark):
-    bodies = ['[{"order_id":"A1","note":1,"note":2},null]', '[{"order_id":"A2"}', '{"order_id":"A3"}', '[{"order_id":"A4","note":1,"note":2}] tail']
+    t = "2026-01-01 10:00:00"
+    doubled = f'{{"order_id":"A1","note":1,"note":"last","amount":"7.50","amount":8,"updated_at":"{t}","items":[{{"sku":"s","sku":"t"}},3]}}'
+    bodies = [f' [{doubled},null, "x\\n" ]', '[{"order_id":"A2"}', '{"order_id":"A3"}', '[{"a":1,"a":2}] tail]', '[{"a":1,"a":2}],[1]', '[{"a":1,"a":NaN}]', "[1,]"]
     rows = [(f"u{i}", 1, None, i, 200, None, b) for i, b in enumerate(bodies)]
     log = spark.createDataFrame(rows, "url string, attempt int, requested_at timestamp_ntz, response_id long, status_code int, error string, body string")
     records, failures = api.split_pages(log)
-    assert [(r.url, r.position, r.order_id) for r in records.orderBy("position").collect()] == [("u0", 0, "A1"), ("u0", 1, None)]
-    assert {r.url for r in failures.collect()} == {"u1", "u2", "u3"}
-    assert api.typed_records(records).count() == 2
+    assert [(r.url, r.position, r.record, r.order_id) for r in records.orderBy("position").collect()] == [("u0", 0, doubled, "A1"), ("u0", 1, "null", None), ("u0", 2, '"x\\n"', None)]
+    assert {r.url for r in failures.collect()} == {f"u{i}" for i in range(1, 7)}
+    first = api.typed_records(records).orderBy("position").first()
+    assert (first.order_id, first.note, first.amount, first.item_count) == ("A1", "last", Decimal("8.00"), 2)
+    assert str(first.updated_at) == t
+    assert multisource.api_rows(records).orderBy("_pos").select("order_id", "amount", "updated_at").first() == ("A1", "8", t)
