@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.operators.incremental import STAGING_COLUMNS, STAGING_SCHEMA, LoadStore, _read_or_empty
 
@@ -40,9 +41,20 @@ def refresh_fact(spark: SparkSession, staging: DataFrame, name: str, path: str)
     return spark.table(name), rows
 
 
+FACT_SCHEMA = T.StructType([f for f in STAGING_SCHEMA.fields if f.name in FACT_COLUMNS])
+CHANGE_SCHEMA = T.StructType([*FACT_SCHEMA, T.StructField("removed", T.BooleanType()), T.StructField("version", T.LongType())])
+COMMIT_SCHEMA = T.StructType(
+    [T.StructField("version", T.LongType()), T.StructField("last_batch_id", T.LongType()), T.StructField("changes_only", T.BooleanType())]
+)
+
+
 class FactStore:
-    """A fact kept current by merging; each merge writes a new version folder and then
-    appends a commit record naming it and the last batch it includes."""
+    """A fact kept current by merging and by replacing single orders.
+
+    A merge writes the whole fact as a new version. Replacing orders writes only these, as a version of
+    changes on top of the last whole one; the next merge folds them in. A commit record, appended after the
+    data, names each version and the last batch it includes.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -51,27 +63,48 @@ class FactStore:
     def version_path(self, version: int) -> str:
         return f"{self.root}/data/version={version}"
 
+    def changes_path(self, version: int) -> str:
+        return f"{self.root}/changes/version={version}"
+
+    def commit(self, spark: SparkSession, version: int, last_batch_id: int, changes_only: bool = False) -> None:
+        spark.createDataFrame([(version, last_batch_id, changes_only)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits)
 
-def _fact_schema():
-    from pyspark.sql import types as T
 
-    return T.StructType([f for f in STAGING_SCHEMA.fields if f.name in FACT_COLUMNS])
+def fact_parts(spark: SparkSession, store: FactStore) -> tuple[DataFrame, DataFrame, int, int]:
+    """(rows as last merged, orders changed since, version, last merged batch id). Of an order changed
+    more than once only the newest change is returned."""
+    commits = _read_or_empty(spark, store.commits, COMMIT_SCHEMA).orderBy("version").collect()
+    version, last = max(((c["version"], c["last_batch_id"]) for c in commits), default=(0, 0))
+    whole = max((c["version"] for c in commits if not c["changes_only"]), default=0)
+    base = spark.read.parquet(store.version_path(whole)) if whole else spark.createDataFrame([], FACT_SCHEMA)
+    paths = [store.changes_path(c["version"]) for c in commits if c["version"] > whole]
+    changes = spark.createDataFrame([], CHANGE_SCHEMA)
+    if paths:
+        w = Window.partitionBy("order_id").orderBy(F.desc("version"))
+        found = spark.read.option("basePath", f"{store.root}/changes").schema(CHANGE_SCHEMA).parquet(*paths)
+        changes = found.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    return base, changes.drop("version"), version, last
+
+
+def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fact with its changed orders replaced or removed."""
+    kept = base.join(changes.select("order_id"), "order_id", "left_anti")
+    return kept.select(*FACT_COLUMNS).unionByName(changes.where(~F.col("removed")).select(*FACT_COLUMNS))
 
 
 def current_fact(spark: SparkSession, store: FactStore) -> tuple[DataFrame, int, int]:
     """(fact rows, version, last merged batch id); an empty fact at version 0 at first."""
-    from pyspark.sql import types as T
+    base, changes, version, last = fact_parts(spark, store)
+    return apply_changes(base, changes), version, last
 
-    commits = _read_or_empty(
-        spark,
-        store.commits,
-        T.StructType([T.StructField("version", T.LongType()), T.StructField("last_batch_id", T.LongType())]),
-    )
-    row = commits.agg(F.max("version").alias("v"), F.max("last_batch_id").alias("b")).first()
-    version, last = (row["v"] or 0), (row["b"] or 0)
-    if version == 0:
-        return spark.createDataFrame([], _fact_schema()), 0, 0
-    return spark.read.parquet(store.version_path(version)), version, last
+
+def replace_orders(spark: SparkSession, store: FactStore, changes: DataFrame) -> DataFrame:
+    """Replaces the fact rows of the given orders, or removes them where ``removed`` is true. Only these rows
+    are written; they are returned as written."""
+    _, _, version, last = fact_parts(spark, store)
+    changes.select(*FACT_COLUMNS, "removed").write.mode("overwrite").parquet(store.changes_path(version + 1))
+    store.commit(spark, version + 1, last, changes_only=True)
+    return spark.read.parquet(store.changes_path(version + 1))
 
 
 def merge_into_fact(spark: SparkSession, store: FactStore, staging: DataFrame) -> DataFrame:
@@ -96,9 +129,7 @@ def merge_into_fact(spark: SparkSession, store: FactStore, staging: DataFrame) -
     )
     merged = j.select(*[F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in FACT_COLUMNS])
     merged.write.mode("overwrite").parquet(store.version_path(version + 1))
-    spark.createDataFrame([(version + 1, int(top))], "version bigint, last_batch_id bigint").coalesce(1).write.mode(
-        "append"
-    ).parquet(store.commits)
+    store.commit(spark, version + 1, int(top))
     return spark.read.parquet(store.version_path(version + 1))
 
 

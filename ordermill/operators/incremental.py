@@ -206,6 +206,15 @@ def plan_runs(lines: DataFrame, start_watermark: str, first_batch: int, by_date:
     return runs
 
 
+def past_runs(spark: SparkSession, store: LoadStore) -> list[Run]:
+    """The committed runs with the watermarks they started from; one entry per run."""
+    runs: list[Run] = []
+    for r in read_runs(spark, store).orderBy("batch_id").collect():
+        fresh = not runs or r["kind"] == FULL
+        runs.append(Run(r["batch_id"], r["delivery_date"], datetime.fromisoformat(DEFAULT_WATERMARK) if fresh else runs[-1].watermark, r["watermark"]))
+    return runs
+
+
 def with_run(spark: SparkSession, lines: DataFrame, runs: list[Run], by_date: bool) -> DataFrame:
     """Lines with their cursor, the batch that reads them and their ``load_status``: ``considered``,
     ``skipped`` (at or below the watermark) or ``set_aside`` (no valid cursor)."""

@@ -179,6 +179,41 @@ def approx_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
+def revenue_restatements(staging: DataFrame) -> DataFrame:
+    """Every change of a day's order count or revenue by a daily run that merged its rows into the fact.
+
+    A staging row enters the fact if its ``updated_at`` is greater than that of all earlier rows of its
+    order. It adds to its own day and takes the row it replaces away from that row's day. These signed
+    changes are summed per day and run, so no fact is rebuilt per run; a running sum gives the totals.
+    """
+    by_batch = Window.partitionBy("order_id").orderBy("batch_id")
+    so_far = F.max("updated_at").over(by_batch.rowsBetween(Window.unboundedPreceding, -1))
+    entered = staging.withColumn("_before", so_far).where(F.col("_before").isNull() | (F.col("updated_at") > F.col("_before")))
+    run = [F.col("batch_id").alias("batch_id"), F.col("batch_date").alias("delivery_date")]
+    part = lambda day, amount, sign: F.struct(day.alias("order_date"), F.lit(sign).alias("n"), (sign * amount).cast(REVENUE).alias("amount"))
+    replaced = F.lag(F.struct("order_date", "amount")).over(by_batch)
+    changes = (
+        entered.withColumn("_old", replaced)
+        .select(*run, F.explode(F.array(part(F.col("order_date"), F.col("amount"), 1), part(F.col("_old.order_date"), F.col("_old.amount"), -1))).alias("c"))
+        .where("c.order_date IS NOT NULL")
+    )
+    per_run = (
+        changes.groupBy("c.order_date", "batch_id", "delivery_date")
+        .agg(F.sum("c.n").alias("n"), F.sum("c.amount").alias("change"))
+        .where((F.col("n") != 0) | (F.col("change") != 0))
+    )
+    # One row per day and run that touched it: bounded by the calendar.
+    by_run = Window.partitionBy("order_date").orderBy("batch_id")
+    return per_run.select(
+        "order_date",
+        F.row_number().over(by_run).alias("revision"),
+        "delivery_date",
+        F.sum("n").over(by_run).alias("count"),
+        F.sum("change").over(by_run).cast(REVENUE).alias("total_amount"),
+        F.col("change").cast("decimal(29,2)").alias("change"),
+    )
+
+
 def compare_daily(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
     """Two daily summaries side by side per date present on either side (a missing side is
     zero orders and 0.00), with the differences left minus right."""

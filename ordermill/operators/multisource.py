@@ -53,17 +53,35 @@ def api_rows(records: DataFrame) -> DataFrame:
     return _shape(shaped, "api", "url", "position", F.array(F.lit("channel")))
 
 
-def clean_union(feed: DataFrame, uploads: DataFrame, api_records: DataFrame) -> DataFrame:
-    """Clean side of the deduplicated union, one row per order, with the kept row's source."""
-    union = feed.unionByName(uploads).unionByName(api_records)
+def kept_versions(union: DataFrame) -> DataFrame:
+    """The latest version of each order over all sources, with the rules it breaks."""
     latest = dedup_latest(with_cursor(union), order=ORDER)
     # A column its source lacks is swapped for a placeholder, so the missing-value rule
     # passes it over while still checking every column the source has.
     checked = [F.when(F.array_contains("_lacks", c), F.lit("present")).otherwise(F.col(c)).alias(f"_chk_{c}") for c in FEED_COLUMNS]
-    validated = latest.select("*", *checked).withColumn(
-        "reasons", rejection_reasons(required=[f"_chk_{c}" for c in FEED_COLUMNS])
-    )
-    return typed_orders(validated.where(F.size("reasons") == 0), keep=["source"])
+    return latest.select("*", *checked).withColumn("reasons", rejection_reasons(required=[f"_chk_{c}" for c in FEED_COLUMNS]))
+
+
+def clean_union(feed: DataFrame, uploads: DataFrame, api_records: DataFrame) -> DataFrame:
+    """Clean side of the deduplicated union, one row per order, with the kept row's source."""
+    kept = kept_versions(feed.unionByName(uploads).unionByName(api_records))
+    return typed_orders(kept.where(F.size("reasons") == 0), keep=["source"])
+
+
+def row_fates(delivered: DataFrame, union: DataFrame) -> DataFrame:
+    """How many rows of each source were loaded, superseded, rejected and so on.
+
+    ``delivered`` has a row with ``source`` and ``fate`` for what never reached the ``union``: repeated and
+    malformed rows. Of the others, those that dedup doesn't keep are superseded; they are counted as the
+    difference, so only the kept rows are joined to nothing and no row is followed one by one.
+    """
+    n = F.count(F.lit(1)).alias("n")
+    cursor = with_cursor(union).select("source", F.when(F.col("cursor").isNull(), "bad_cursor").otherwise("superseded").alias("fate"))
+    kept = kept_versions(union).select("source", F.when(F.size("reasons") == 0, "loaded").otherwise("rejected").alias("fate"))
+    counts = delivered.unionByName(cursor).groupBy("source", "fate").agg(n)
+    kept = kept.groupBy("source", "fate").agg(n)
+    taken = kept.select("source", F.lit("superseded").alias("fate"), (-F.col("n")).alias("n"))
+    return counts.unionByName(kept).unionByName(taken).groupBy("source", "fate").agg(F.sum("n").alias("n")).where("n > 0")
 
 
 def api_source(responses: DataFrame) -> DataFrame:

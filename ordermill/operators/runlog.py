@@ -132,3 +132,35 @@ def dirty_ratio(runs: DataFrame, threshold: float = 0.2, jump: float = 2.0) -> D
     c = c.withColumn("prev_ratio", F.lag("ratio").over(w))
     rising = (F.col("ratio") > threshold) & (F.col("prev_ratio").isNull() | (F.col("ratio") > jump * F.col("prev_ratio")))
     return c.withColumn("flag", F.when(F.coalesce(rising, F.lit(False)), "rising").otherwise("ok"))
+
+
+def incidents(runs: DataFrame) -> DataFrame:
+    """Unbroken sequences of bad runs of a feed, with their causes and the run that ended them.
+
+    A run is bad if it crashed, or if ``row_growth`` or ``dirty_ratio`` flags it. Numbering the good runs of a
+    feed as they pass gives all bad runs between two good ones the same number.
+    """
+    flags = row_growth(runs).where(F.col("flag").isin("stalled", "spike")).select("run_id", "flag")
+    flags = flags.unionByName(dirty_ratio(runs).where(F.col("flag") == "rising").select("run_id", "flag"))
+    flags = flags.unionByName(runs.where(F.col("finished_at").isNull()).select("run_id", F.lit("crashed").alias("flag")))
+    causes = flags.groupBy("run_id").agg(F.collect_set("flag").alias("causes"))
+    by_run = Window.partitionBy("feed").orderBy("run_id")
+    judged = (
+        runs.select("run_id", "feed", "started_at")
+        .join(causes, "run_id", "left")
+        .withColumn("next_start", F.lead("started_at").over(by_run))
+        .withColumn("island", F.count_if(F.col("causes").isNull()).over(by_run))
+    )
+    return (
+        judged.where(F.col("causes").isNotNull())
+        .groupBy("feed", "island")
+        .agg(
+            F.min("run_id").alias("first_run_id"),
+            F.max("run_id").alias("last_run_id"),
+            F.count(F.lit(1)).alias("runs"),
+            F.min_by("started_at", "run_id").alias("started_at"),
+            F.max_by("next_start", "run_id").alias("resolved_at"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("causes")))).alias("causes"),
+        )
+        .drop("island")
+    )

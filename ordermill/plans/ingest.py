@@ -125,14 +125,27 @@ def fact_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(F.get_json_object("json", "$.order_id").alias("order_id"), "json")
 
 
+def _sources(spark: SparkSession, data_dir: str, records: DataFrame) -> list[DataFrame]:
+    """Rows of the drop feed, the uploads (given by their records) and the API in one shape."""
+    upload = multisource.upload_rows(records, uploads.header_gate(_files(spark, data_dir)))
+    return [multisource.feed_rows(read_table(spark, data_dir, "order_feed")), upload, multisource.api_source(_responses(spark, data_dir))]
+
+
 def multi_source_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders from the drop feed, CSV uploads and the API as one deduplicated, validated
     fact, one row per order with the source of the version kept."""
-    files = _files(spark, data_dir)
-    feed = multisource.feed_rows(read_table(spark, data_dir, "order_feed"))
-    upload = multisource.upload_rows(upload_records_landed(spark, files), uploads.header_gate(files))
-    from_api = multisource.api_source(_responses(spark, data_dir))
-    return multisource.clean_union(feed, upload, from_api)
+    return multisource.clean_union(*_sources(spark, data_dir, upload_records_landed(spark, _files(spark, data_dir))))
+
+
+def row_fate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every row that the three sources delivered, counted per source."""
+    records = upload_records_landed(spark, _files(spark, data_dir))
+    feed, upload, from_api = _sources(spark, data_dir, records)
+    # Each line counts as often as it is stored; all copies but one are repeated.
+    copies = read_table(spark, data_dir, "order_feed").groupBy(*cleaning.LINE_KEY).count().where("count > 1")
+    repeated = copies.select(F.lit("feed").alias("source"), F.explode(F.array_repeat(F.lit("repeated"), (F.col("count") - 1).cast("int"))).alias("fate"))
+    malformed = records.where("malformed").select(F.lit("upload").alias("source"), F.lit("malformed").alias("fate"))
+    return multisource.row_fates(repeated.unionByName(malformed), feed.unionByName(upload).unionByName(from_api))
 
 
 def api_fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:

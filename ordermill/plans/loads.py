@@ -7,10 +7,12 @@ runs never share or overwrite each other's output.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import cleaning, facts, marts, quality
+from ordermill.operators import cleaning, facts, marts, quality, repairs
 from ordermill.operators import incremental as inc
 from ordermill.sources.tables import read_table
 from ordermill.workspace import fresh_dir
@@ -179,6 +181,30 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.merge_into_fact(spark, fact_store, inc.read_staging(spark, store))
 
 
+def late_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact of daily runs after the orders with late lines were reloaded and replaced in it."""
+    store = replayed_store(spark, data_dir)
+    fact = facts.FactStore(f"{store.root}/fact_store")
+    facts.merge_into_fact(spark, fact, inc.read_staging(spark, store))
+    return repairs.repair_late_orders(spark, _lines(spark, data_dir), store, fact)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time a daily run changed a day's order count or revenue."""
+    return marts.revenue_restatements(inc.read_staging(spark, replayed_store(spark, data_dir)))
+
+
+def orders_never_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders that no daily run loaded clean, with the fate of their lines."""
+    store = replayed_store(spark, data_dir)
+    return repairs.orders_never_loaded(spark, _lines(spark, data_dir), store, _fact(spark, store))
+
+
+def backfill_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that a full reload of the feed would add to, change in or remove from the fact of daily runs."""
+    return repairs.compare_orders(_fact(spark, replayed_store(spark, data_dir)), cleaning.clean_orders(_lines(spark, data_dir)))
+
+
 def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging of daily runs rewritten into few files; staging as read afterwards."""
     store = replayed_store(spark, data_dir)
@@ -186,9 +212,7 @@ def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.read_staging(spark, store).select(*inc.STAGING_COLUMNS)
 
 
-def partitioned_serving_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean orders published partitioned by order date, republished whole, then with one
-    month's dates republished alone; the table read back."""
+def _published(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "publish")
     clean = cleaning.clean_orders(_lines(spark, data_dir))
     facts.publish_partitioned(clean, path)
@@ -199,6 +223,18 @@ def partitioned_serving_publish(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(path).select(*facts.FACT_COLUMNS)
 
 
+def partitioned_serving_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders published partitioned by order date, republished whole, then with one
+    month's dates republished alone; the table read back."""
+    return _published(spark, data_dir)
+
+
+def fact_daily_serving_partitioned(spark: SparkSession, data_dir: str, first: date = date(2026, 7, 1), last: date = date(2026, 12, 31)) -> DataFrame:
+    """Daily count and revenue of a range of dates, both included, from the published fact. The filter is
+    on the partition column, so folders of other dates are not read."""
+    return marts.sort_by_date(marts.daily_summary(_published(spark, data_dir).where(F.col("order_date").between(first, last))))
+
+
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact checks over a whole-feed load, computed in one job and written as a report
     for the next step to read; returns the report as read back."""

@@ -45,3 +45,8 @@ def monitor_row_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_dirty_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share rejected per committed run, flagged when it jumps."""
     return runlog.dirty_ratio(_runs(spark, data_dir))
+
+
+def feed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive bad runs of a feed as one incident, with causes, start and end."""
+    return runlog.incidents(_runs(spark, data_dir))
