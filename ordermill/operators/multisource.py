@@ -34,10 +34,10 @@ def feed_rows(lines: DataFrame) -> DataFrame:
     return _shape(distinct_lines(lines), "feed", "file_name", "line_no", F.array().cast("array<string>"))
 
 
-def upload_rows(records: DataFrame, gate: DataFrame) -> DataFrame:
-    """Well-formed upload records; a column is lacking where the file's header has none."""
-    good = records.where(~F.col("malformed")).join(gate.select("file_name", "missing"), "file_name", "left")
-    return _shape(good, "upload", "file_name", "record_no", F.coalesce(F.col("missing"), F.array().cast("array<string>")))
+def upload_rows(records: DataFrame) -> DataFrame:
+    """Well-formed upload records. Their empty fields are '', so a null means that the file's header has no such column."""
+    lacks = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in FEED_COLUMNS]))
+    return _shape(records.where(~F.col("malformed")), "upload", "file_name", "record_no", lacks)
 
 
 def api_rows(records: DataFrame) -> DataFrame:

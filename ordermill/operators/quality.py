@@ -220,11 +220,11 @@ def watermark_before_each_date(valid_lines: DataFrame) -> DataFrame:
 def late_arrivals(lines: DataFrame) -> DataFrame:
     """Per delivery date, distinct lines whose valid cursor is at or below the watermark the
     earlier deliveries left, the oldest such cursor and the lag behind that watermark."""
-    valid = distinct_lines(
-        lines.select(*LINE_KEY, parse_timestamp("updated_at").alias("cursor")).where(F.col("cursor").isNotNull())
-    ).withColumn("delivery_date", delivery_date("file_name"))
-    before = watermark_before_each_date(valid)
-    late = valid.join(before, "delivery_date").where(F.col("cursor") <= F.col("watermark_before"))
+    valid = lines.select(*LINE_KEY, delivery_date("file_name").alias("delivery_date"), parse_timestamp("updated_at").alias("cursor"))
+    valid = valid.where(F.col("cursor").isNotNull())
+    # One row per delivery date, so lines are judged where they are read; only late ones are shuffled.
+    before = F.broadcast(watermark_before_each_date(valid))
+    late = distinct_lines(valid.join(before, "delivery_date").where(F.col("cursor") <= F.col("watermark_before")))
     return late.groupBy("delivery_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("late_lines"),
         F.min("cursor").alias("oldest_late_cursor"),

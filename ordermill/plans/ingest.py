@@ -127,8 +127,8 @@ def fact_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sources(spark: SparkSession, data_dir: str, records: DataFrame) -> list[DataFrame]:
     """Rows of the drop feed, the uploads (given by their records) and the API in one shape."""
-    upload = multisource.upload_rows(records, uploads.header_gate(_files(spark, data_dir)))
-    return [multisource.feed_rows(read_table(spark, data_dir, "order_feed")), upload, multisource.api_source(_responses(spark, data_dir))]
+    feed = multisource.feed_rows(read_table(spark, data_dir, "order_feed"))
+    return [feed, multisource.upload_rows(records), multisource.api_source(_responses(spark, data_dir))]
 
 
 def multi_source_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:

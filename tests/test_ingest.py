@@ -136,7 +136,7 @@ def test_multi_source_union_dedups_across_sources(spark, table_dir):
         "order_id string, customer_id string, amount string, status string, created_at string, "
         "updated_at string, channel string, file_name string, line_no bigint",
     )
-    no_channel = "order_id,customer_id,amount,status,created_at,updated_at\n"
+    no_channel = '"order_id","customer_id",amount,status,created_at,updated_at\n'
     files = spark.createDataFrame(
         [
             ("upload/webshop_20260102_000001.csv", dt.datetime(2026, 1, 2), HEADER + f"\nO1,C1,11.00,paid,{t},{later},app\nO2,C2,99.00,paid,{t},{t},app\n"),
@@ -157,6 +157,42 @@ def test_multi_source_union_dedups_across_sources(spark, table_dir):
     assert rows["O5"]["amount"] == Decimal("50.00")
 
 
+def test_every_delivered_row_has_one_fate(spark, table_dir):
+    t, later = "2026-01-01 10:00:00", "2026-01-02 10:00:00"
+    name = "drop/orders_20260101_s00.csv"
+    # Made-up rows: each id says what becomes of it.
+    feed = [
+        ("loaded", "C", "1.00", "paid", t, t, "web", name, 2),
+        ("loaded", "C", "1.00", "paid", t, t, "web", name, 2),
+        ("loaded", "C", "1.00", "paid", t, t, "web", name, 2),
+        ("replaced by upload", "C", "1.00", "paid", t, t, "web", name, 3),
+        ("rejected", "C", "-1.00", "paid", t, t, "web", name, 4),
+        ("no cursor", "C", "1.00", "paid", t, "soon", "web", name, 5),
+    ]
+    upload = f"{HEADER}\nreplaced by upload,C,2.00,paid,{t},{later},app\nmalformed\nreplaced by api,C,1.00,paid,{t},{t},app\n"
+    body = json.dumps([{"order_id": "replaced by api", "customer_id": "C", "amount": 5, "status": "paid", "created_at": t, "updated_at": later}, {"order_id": "no cursor"}])
+    folder = table_dir(
+        {
+            "order_feed": spark.createDataFrame(feed, "order_id string, customer_id string, amount string, status string, created_at string, updated_at string, channel string, file_name string, line_no bigint"),
+            "feed_files": spark.createDataFrame([("u.csv", dt.datetime(2026, 1, 2), upload)], "file_name string, received_at timestamp_ntz, content string"),
+            "api_responses": spark.createDataFrame([(1, "u1", 1, dt.datetime(2026, 1, 2), 200, None, body)], RESPONSES),
+        }
+    )
+    assert {(r["source"], r["fate"]): r["n"] for r in ingest.row_fate_report(spark, folder).collect()} == {
+        ("feed", "loaded"): 1,
+        ("feed", "repeated"): 2,
+        ("feed", "superseded"): 1,
+        ("feed", "rejected"): 1,
+        ("feed", "bad_cursor"): 1,
+        ("upload", "loaded"): 1,
+        ("upload", "malformed"): 1,
+        ("upload", "superseded"): 1,
+        ("api", "loaded"): 1,
+        ("api", "bad_cursor"): 1,
+    }
+    assert ingest.multi_source_clean_orders(spark, folder).count() == 3
+
+
 class StubServer:
     """Made-up server: u-ok answers an array, u-404 a client error, u-500 fails twice and
     then answers, u-down never answers. Each task works on its own copy."""

@@ -8,11 +8,11 @@ import os
 import duckdb
 import pytest
 
-from ordermill.plans import customers, feed, loads, payments, runs
+from ordermill.plans import customers, feed, ingest, loads, payments, runs
 from ordermill.plans.reference import reference_names, reference_sql
 from tests.comparing import sorted_rows
 
-PLAN_MODULES = (feed, customers, runs, payments, loads)
+PLAN_MODULES = (feed, customers, runs, payments, loads, ingest)
 
 
 def _job(name: str):
