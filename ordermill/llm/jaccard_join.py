@@ -8,10 +8,14 @@ For that the number of signatures must grow with the sets. Larger sets are cut i
 one expected difference each, and a fixed number of these partitions are signatures as they are. Two
 similar sets then share enough of them but for odds of less than one in 10**9 (`missed_odds`).
 
-The work then runs on shared signatures only. Equal sets are one node. In every group of nodes
-with the same signature, nodes are first compared with one hub, which joins most copies in a
-number of steps linear in their number; pairs of a group that are not in one component yet are all
-compared. Every link is checked on the full sets.
+The work then runs on shared signatures only. Equal sets are one node. In every group of nodes with
+the same signature one node, usually the least edited copy, is the hub, and all others are compared
+with it. That finds nearly all links in a number of steps linear in the number of nodes. What is
+left are links between two nodes of which at least one isn't linked to the hub. Two such nodes have
+elements in common that the hub lacks, or one is so short that only a few sizes come into question.
+So candidates are looked up by what nodes have beyond the hub, rarest elements first, which copies
+with different edits don't share. No pairs are enumerated within a group, and no link is lost.
+Every link is checked on the full sets.
 
 Defined results: a text without words has an empty set and no links. Texts with fewer words than a
 shingle have one shingle. Rows that share an id each get their own result.
@@ -20,14 +24,14 @@ shingle have one shingle. Rows that share an id each get their own result.
 from __future__ import annotations
 
 import hashlib
-import itertools
 import math
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.components import components
@@ -40,12 +44,8 @@ BAND_GROWTH = 1.3
 LARGE_PARTITIONS, LEAST_ELEMENTS = 128, 3
 #: Below this similarity too few partitions would stay equal, and all sets are treated as small ones.
 LARGE_PERCENT = 80
-#: So many of them must be common to two similar large sets.
-LARGE_COMMON = 4
-#: Hubs are used as long as all open pairs are more than so many times the open rows.
-FEW_PAIRS = 4
-#: A hub is worth comparing if it has so many signatures in common; the last step misses no pair.
-HUB_SIGNATURES = 4
+#: So many nodes are compared with one copy of their hub's text; a larger group is dealt to several tasks.
+HUB_BLOCK = 2000
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -64,14 +64,13 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
 
 
 def missed_odds(percent: int, size: int) -> float:
-    """The odds that two large sets of that size, exactly ``percent`` % alike, share too few signatures."""
+    """The odds that two large sets of that size, exactly ``percent`` % alike, share no signature."""
     bands = size_bands(percent, size)
     partitions = bands[np.searchsorted(bands[:, 0], size, "right") - 1, 1]
     differing = 2 * size * (100 - percent) / (100 + percent)
     equal = (size - differing / 2) / partitions
     few = sum(math.exp(-equal) * equal**k / math.factorial(k) for k in range(LEAST_ELEMENTS))
-    hit = math.exp(-differing / partitions) * (1 - few)
-    return sum(math.comb(LARGE_PARTITIONS, k) * hit**k * (1 - hit) ** (LARGE_PARTITIONS - k) for k in range(LARGE_COMMON))
+    return (1 - math.exp(-differing / partitions) * (1 - few)) ** LARGE_PARTITIONS
 
 
 def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,18 +168,6 @@ def _shared(batches: Iterator[pa.RecordBatch], repeated: np.ndarray) -> Iterator
         yield pa.record_batch([pa.array(values.to_numpy()[keep]), pa.array(nodes[keep].astype(np.int64)), pa.array(sizes[keep])], ["signature", "node", "size"])
 
 
-def _plausible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs that share as many signatures as sets of their sizes must to be similar."""
-    for batch in batches:
-        small, large = (f(batch["size"].to_numpy(), batch["other_size"].to_numpy()) for f in (np.minimum, np.maximum))
-        bands = size_bands(percent, int(large.max(initial=1)))
-        band = bands[np.searchsorted(bands[:, 0], large, "right") - 1]
-        most_different = (small + large) * (100 - percent) // (100 + percent)
-        needed = np.select([band[:, 2] == 1, band[:, 2] == 2], [LARGE_COMMON, 2 * (band[:, 1] - 2 * band[:, 3]) - most_different], 2)
-        keep = (batch["common"].to_numpy() >= needed) & (100 * small >= percent * large)
-        yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-
 def _texts(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The texts of the wanted nodes, compressed: they take a third of the room of their shingle hashes."""
     for batch in batches:
@@ -194,12 +181,11 @@ def _texts(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) ->
 
 
 def _similar(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    unpacked = lambda column: shingle_sets(pa.array([zlib.decompress(x) for x in column.to_pylist()], pa.binary()), words)
     for batch in batches:
         for start in range(0, len(batch), 256):
             part = batch.slice(start, 256)
             keep = []
-            for a, b in zip(unpacked(part["packed"]), unpacked(part["other"]), strict=True):
+            for a, b in zip(_unpacked(part["packed"], words), _unpacked(part["other"], words), strict=True):
                 at = np.searchsorted(b, a)
                 shared = int((b[np.minimum(at, len(b) - 1)] == a).sum())
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
@@ -214,26 +200,63 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     return both.mapInArrow(lambda batches: _similar(batches, words, percent), pairs.schema)
 
 
-def _merged(found: DataFrame, moves: DataFrame) -> DataFrame:
-    """``found`` after each component in ``moves.node`` has joined ``moves.component``.
+def _elements(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            sets = _unpacked(batch["packed"].slice(start, 256), words)
+            yield pa.record_batch([pa.array(np.concatenate(sets).view(np.int64))], ["element"])
+
 
-    Moves lead to other moves but never in a circle; each pass halves the way to the last one.
-    """
-    further = lambda rows: rows.join(moves.select(F.col("node").alias("component"), F.col("component").alias("next")), "component", "left")
-    while True:
-        passed = further(moves).select("node", F.coalesce("next", "component").alias("component"), F.col("next").isNotNull().alias("moved")).checkpoint()
-        if passed.filter("moved").isEmpty():
-            return further(found).select("node", F.coalesce("next", "component").alias("component")).union(moves).checkpoint()
-        moves = passed.select("node", "component")
+def _unpacked(packed: pa.Array, words: int) -> list[np.ndarray]:
+    return shingle_sets(pa.array([zlib.decompress(x) for x in packed.to_pylist()], pa.binary()), words)
 
 
-def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``node`` and ``component`` of the sets that link to a different set.
+def _compared(batches: Iterator[pa.RecordBatch], words: int, percent: int, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each node against its hub, whose text comes first: elements in common, whether they link, and what it may share with others beyond the hub.
 
-    A group's hub is of the component that comes first in an order drawn anew for every step, so
-    components that join a hub's component never do so in a circle. Until the end it is enough that
-    nodes with the same component are linked; the components of all links are found once, at the end.
+    A node that links to another has at least ``percent`` % of its elements in common with it, so at least
+    ``need`` of those that the hub lacks. Two nodes that share so many share one even if each leaves out its
+    last ``need - 1``, in an order common to all. Elements of no other node come first in that order and are dropped.
     """
+    hub = np.empty(0, np.uint64)
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            part = batch.slice(start, 256)
+            sizes, common, hub_sizes, beyond = [], [], [], []
+            is_hub = pc.is_null(part["node"]).to_numpy(zero_copy_only=False)
+            for own, new_hub in zip(_unpacked(part["packed"], words), is_hub, strict=True):
+                if new_hub:
+                    hub = own
+                at = np.minimum(np.searchsorted(hub, own), len(hub) - 1)
+                inside = hub[at] == own
+                rest = own[~inside]
+                seen = may_contain(repeated, rest)
+                need = max(1, -(-percent * len(own) // 100) - int(inside.sum()))
+                sizes.append(len(own))
+                common.append(int(inside.sum()))
+                hub_sizes.append(len(hub))
+                beyond.append(rest[seen][: max(0, len(rest) - need + 1 - int((~seen).sum()))].view(np.int64))
+            found = [pa.array(c, pa.int64()) for c in (sizes, common, hub_sizes)] + [pa.array(beyond, pa.list_(pa.int64()))]
+            rows = pa.record_batch([part["node"], part["hub"], part["primary"], *found], ["node", "hub", "primary", "size", "common", "hub_size", "beyond"])
+            yield rows.filter(pa.array(~is_hub))
+
+
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """``node`` and ``hub`` for every group that a node is in, and ``primary``, the first of its hubs.
+
+    The hub is the node whose signatures most others have: in a family of edited copies, the least edited.
+    """
+    sizes = members.groupBy("signature").agg(F.count(F.lit(1)).alias("rows"))
+    weight = members.join(sizes, "signature").groupBy("node").agg(F.sum("rows").alias("weight"))
+    ranked = members.join(weight, "node").select("signature", "node", F.struct("weight", "node").alias("rank"))
+    hubs = ranked.groupBy("signature").agg(F.max("rank").alias("hub"))
+    near = ranked.join(hubs, "signature").select("node", "hub").distinct()
+    primary = F.max("hub").over(Window.partitionBy("node"))["node"]
+    return near.select("node", F.col("hub.node").alias("hub"), primary.alias("primary"))
+
+
+def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of the sets that link to a different set."""
     spark = nodes.sparkSession
     repeated = key_filter(spark, repeated_keys(nodes.select(F.explode("signatures").alias("signature")), "signature"), "signature")
     rows = nodes.select("node", "n_shingles", "signatures").mapInArrow(lambda batches: _shared(batches, repeated.value), "signature long, node long, size long")
@@ -242,40 +265,48 @@ def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
     members = shared.join(groups, "signature").checkpoint()
     wanted = key_filter(spark, members.select("node").distinct(), "node")
     texts = docs.mapInArrow(lambda batches: _texts(batches, words, wanted.value), "node long, packed binary").dropDuplicates(["node"]).checkpoint()
-    links = spark.createDataFrame([], "a long, b long")
-    found = spark.createDataFrame([], "node long, component long")
-    linked, most = True, 0
-    for step in itertools.count():
-        named = members.join(found, "node", "left").select("signature", "node", "size", F.coalesce("component", "node").alias("component"))
-        rank = F.struct(F.xxhash64("component", F.lit(step)).alias("rank"), F.col("component").alias("hub_component"), F.xxhash64("node", F.lit(step)).alias("second"), F.col("node").alias("hub"))
-        groups = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(rank).alias("hub"), F.count(F.lit(1)).alias("rows"))
-        groups = groups.filter("low <> high").select("signature", "hub.hub", "hub.hub_component", "rows").checkpoint()
-        total = groups.agg(F.sum("rows").alias("rows"), F.sum(F.col("rows").cast("double") ** 2).alias("pairs")).first()
-        if total.rows is None:
-            return components(links)
-        last = not linked or total.pairs < FEW_PAIRS * total.rows
-        if last:
-            left = named.join(groups.select("signature"), "signature")
-            right = left.select("signature", F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("component").alias("other"))
-            common = left.join(right, "signature").filter("component < other").filter(100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")).groupBy(F.col("node").alias("a"), "b", "size", "other_size")
-            common = common.agg(F.sum(1 + F.col("signature").bitwiseAND(1)).alias("common")).filter("common > 1")
-            pairs = common.mapInArrow(lambda batches: _plausible(batches, percent), "a long, b long")
-        else:
-            near = named.join(groups, "signature").filter("component <> hub_component").groupBy("node", "component", "hub", "hub_component").agg(F.count(F.lit(1)).alias("common"))
-            near = near.filter(F.col("common") >= HUB_SIGNATURES)
-            nearest = near.groupBy("node").agg(F.max(F.struct("common", "hub", "component", "hub_component")).alias("best"))
-            pairs = nearest.select(F.col("node").alias("a"), F.col("best.hub").alias("b"), "best.component", "best.hub_component")
-        new = _links(pairs, texts, words, percent).checkpoint()
-        n = new.count()
-        most = max(most, n)
-        linked = 10 * n > most
-        links = links.union(new.select("a", "b"))
-        if last:
-            return components(links)
-        if n:
-            lowest = F.min(F.struct(F.xxhash64("hub_component", F.lit(step)).alias("rank"), "hub_component"))
-            moves = new.groupBy("component").agg(lowest.alias("to")).select(F.col("component").alias("node"), F.col("to.hub_component").alias("component"))
-            found = _merged(found, moves.checkpoint())
+    elements = key_filter(spark, repeated_keys(texts.mapInArrow(lambda batches: _elements(batches, words), "element long"), "element"), "element")
+
+    near = _with_hubs(members).filter("node <> hub").checkpoint()
+    blocks = near.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / HUB_BLOCK).alias("blocks"))
+    dealt = near.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).join(texts, "node")
+    first = blocks.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(texts.withColumnRenamed("node", "hub"), "hub")
+    columns = ["hub", "block", "node", "primary", "packed"]
+    first = first.withColumns({"node": F.lit(None).cast("long"), "primary": F.lit(None).cast("long")})
+    in_blocks = dealt.select(*columns).union(first.select(*columns)).repartition("hub", "block").sortWithinPartitions("hub", "block", F.asc_nulls_first("node"))
+    schema = "node long, hub long, primary long, size long, common long, hub_size long, beyond array<long>"
+    compared = in_blocks.mapInArrow(lambda batches: _compared(batches, words, percent, elements.value), schema).checkpoint()
+
+    is_linked = 100 * F.col("common") >= percent * (F.col("size") + F.col("hub_size") - F.col("common"))
+    links = compared.filter(is_linked).select(F.col("node").alias("a"), F.col("hub").alias("b")).checkpoint()
+    named = compared.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")).withColumn("linked", is_linked).checkpoint()
+    new = _links(_open_pairs(named, percent), texts, words, percent)
+    return components(links.union(new))
+
+
+def _open_pairs(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of nodes with a common hub that may link though their components don't yet."""
+    right = {c: f"other_{c}" for c in ("node", "size", "common", "component", "primary")}
+    # Nodes with the same first hub are paired there and nowhere else.
+    here = F.col("component") != F.col("other_component")
+    here &= (F.col("primary") != F.col("other_primary")) | (F.col("primary") == F.col("hub"))
+    here &= 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    pair = [F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")]
+
+    beyond = compared.select("hub", F.explode("beyond").alias("element"), *right)
+    mixed = beyond.groupBy("hub", "element").agg(*[f(c).alias(f"{name}_{c}") for c in ("component", "primary") for name, f in (("low", F.min), ("high", F.max))])
+    mixed = mixed.filter("low_component <> high_component AND (low_primary <> high_primary OR low_primary = hub)").select("hub", "element")
+    beyond = beyond.join(mixed, ["hub", "element"])
+    by_element = beyond.join(beyond.withColumnsRenamed(right), ["hub", "element"]).filter(here & (F.col("component") < F.col("other_component")))
+
+    # Without a common element beyond the hub, the elements in common with the hub must do for both.
+    most = F.floor(F.col("common") * (100 + percent) / percent).cast("long") - F.col("size")
+    least = F.ceil(F.col("size") * percent / 100).cast("long")
+    sizes = compared.filter(~F.col("linked") & (most >= least)).select("hub", F.explode(F.sequence(least, most)).alias("other_size"), *right)
+    others = compared.select("hub", *right).withColumnsRenamed(right)
+    enough = F.col("other_common") * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
+    by_size = sizes.join(others, ["hub", "other_size"]).filter(here & enough)
+    return by_element.select(*pair).union(by_size.select(*pair)).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

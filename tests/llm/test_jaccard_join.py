@@ -42,6 +42,25 @@ def test_matches_all_pairs(spark, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(texts, size, percent)
 
 
+@pytest.mark.parametrize("block", [3, 2000])
+def test_links_between_copies_that_are_not_alike_their_hub(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "HUB_BLOCK", block)
+    r = random.Random(11)
+    texts = []
+    for family in range(4):
+        base = words(family, [40, 70, 150, 420][family]).split()
+        places = r.sample(range(len(base)), 9)
+        for _ in range(45):
+            copy = base[:]
+            for place in r.sample(places, r.randint(0, 6)):
+                copy[place] = f"edit{place}"
+            texts.append(" ".join(copy[r.choice([0, 0, 0, 3, 9]) :]))
+    got = jaccard_join.near_duplicate_groups(frame(spark, texts), words=4, percent=85).collect()
+    want = expected(texts, 4, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+    assert len({low for _, low in want.values()}) > 20
+
+
 def test_similar_sets_always_share_a_signature():
     r = np.random.default_rng(5)
     for size in [7, 9, 12, 20, 33, 64, 100, 170, 256, 700, 3000]:
@@ -76,4 +95,4 @@ def test_large_sets_at_the_threshold_share_enough_signatures(percent):
         only = int(size) * (100 - percent) // (100 + percent)
         elements = r.integers(0, 2**63, size + only, dtype=np.uint64)
         found, of = jaccard_join.signatures([np.sort(elements[:size]), np.sort(elements[only:])], percent)
-        assert len(np.intersect1d(found[of == 0], found[of == 1])) >= jaccard_join.LARGE_COMMON
+        assert len(np.intersect1d(found[of == 0], found[of == 1])) >= 4
