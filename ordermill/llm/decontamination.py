@@ -43,14 +43,19 @@ def seeds(words: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = word_hashes(batch["text"], SEPARATORS)
         hashes, row, place = seeds(words)
         long = np.diff(words.offsets)[row] >= SPAN
-        lists = pa.array([x.view(np.int64) for x in words], pa.list_(pa.int64()))
-        columns = [batch["item_id"].take(pa.array(row[long])), pa.array(hashes[long].view(np.int64)), pa.array(place[long]), lists.take(pa.array(row[long]))]
-        yield pa.record_batch(columns, ["item_id", "seed", "item_place", "item_words"])
+        columns = [batch["passage"].take(pa.array(row[long])), pa.array(hashes[long].view(np.int64)), pa.array(place[long])]
+        yield pa.record_batch(columns, ["passage", "seed", "item_place"])
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = word_hashes(batch["text"], SEPARATORS)
+        yield pa.record_batch([batch["item_id"], batch["passage"], pa.array([x.view(np.int64) for x in words], pa.list_(pa.int64()))], ["item_id", "passage", "item_words"])
 
 
 def _hits(batches: Iterator[pa.RecordBatch], benchmark: np.ndarray, reach: int) -> Iterator[pa.RecordBatch]:
@@ -111,21 +116,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     (or the whole passage) must be common, ``percent`` % of them equal."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kinds = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}", f"item_id {benchmark.schema['item_id'].dataType.simpleString()}"
-    items = benchmark.select("item_id", "text").distinct().mapInArrow(_items, f"{kinds[1]}, seed long, item_place long, item_words array<long>").checkpoint()
-    wanted = key_filter(docs.sparkSession, items, "seed")
+    items = benchmark.select("item_id", "text", F.xxhash64("text").alias("passage")).distinct()
+    item_seeds = items.select("passage", "text").distinct().mapInArrow(_seeds, "passage long, seed long, item_place long").checkpoint()
+    wanted = key_filter(docs.sparkSession, item_seeds, "seed")
     reach = 2 * min_words
     runs = texts.mapInArrow(lambda batches: _hits(batches, wanted.value, reach), f"{kinds[0]}, first_place long, words array<long>, seeds array<long>, places array<long>")
     runs = runs.withColumn("run", F.xxhash64("doc_id", "first_place", "words")).dropDuplicates(["run"]).checkpoint()
     hits = runs.select("run", "first_place", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select("run", "first_place", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
-    aligned = hits.join(items.select("seed", "item_id", "item_place"), "seed").select("run", "item_id", (F.col("place") - F.col("item_place") - F.col("first_place")).alias("shift")).distinct()
-    passages = items.select("item_id", "item_words").distinct()
-    compared = aligned.join(runs.select("run", "doc_id", "words"), "run").join(passages, "item_id")
+    aligned = hits.join(item_seeds, "seed").select("run", "passage", (F.col("place") - F.col("item_place") - F.col("first_place")).alias("shift")).distinct()
+    passages = items.mapInArrow(_passages, f"{kinds[1]}, passage long, item_words array<long>")
+    compared = aligned.join(runs.select("run", "doc_id", "words"), "run").join(passages, "passage")
     found = compared.mapInArrow(lambda batches: _verified(batches, min_words, percent), f"{', '.join(kinds)}, item_start long, overlap_words long, equal_words long")
     best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("overlap_words", "equal_words", "item_start")).alias("best"))
     return best.select("doc_id", "item_id", "best.*")
 
 
-def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark passage."""
-    leaks = benchmark_leaks(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias("leaking_doc")).distinct()
-    return docs.join(leaks, docs[id_col].eqNullSafe(F.col("leaking_doc")), "left_anti")
+def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without those that hold a benchmark passage. Only texts decide, so ids may repeat or be null."""
+    text = docs[text_col]
+    leaks = benchmark_leaks(docs.select(F.xxhash64(text).alias("doc_id"), text.alias("text")), benchmark).select("doc_id").distinct()
+    return docs.join(leaks, F.xxhash64(text) == leaks["doc_id"], "left_anti")

@@ -268,8 +268,10 @@ def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
     elements = key_filter(spark, repeated_keys(texts.mapInArrow(lambda batches: _elements(batches, words), "element long"), "element"), "element")
 
     near = _with_hubs(members).filter("node <> hub").checkpoint()
-    blocks = near.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / HUB_BLOCK).alias("blocks"))
-    dealt = near.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).join(texts, "node")
+    blocks = near.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / HUB_BLOCK).alias("blocks")).checkpoint()
+    # One row for each hub of more than a block, so at most one for HUB_BLOCK nodes.
+    dealt = near.join(F.broadcast(blocks.filter("blocks > 1")), "hub", "left")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))).join(texts, "node")
     first = blocks.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(texts.withColumnRenamed("node", "hub"), "hub")
     columns = ["hub", "block", "node", "primary", "packed"]
     first = first.withColumns({"node": F.lit(None).cast("long"), "primary": F.lit(None).cast("long")})

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from ordermill.llm.words import text_slices
@@ -151,6 +152,20 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     )
 
 
+def _decoded(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+    processor = encoder(model_file).processor
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            part = batch.slice(start, 256)
+            yield part.append_column("decoded", pa.array(processor.decode(part["ids"].to_pylist(), num_threads=1), pa.string()))
+
+
+def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
+    """``encoded`` (with piece ids in ``ids``) and ``decoded``, the text that the ids stand for. It is the normalised text:
+    runs of spaces and some characters differ from the source, which ``ends`` refer to."""
+    return encoded.mapInArrow(lambda batches: _decoded(batches, model_file), T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
+
+
 def _digests(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     own = encoder(model_file)
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()

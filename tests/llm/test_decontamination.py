@@ -23,3 +23,15 @@ def test_finds_exact_and_changed_passages_only(spark):
     assert kept == set(range(len(texts))) - {d for d, _ in expected}
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_long_passages_and_rows_that_share_an_id(spark):
+    long = words(1, 6000)
+    benchmark = spark.createDataFrame([(1, long), (1, words(2, 30)), (None, words(3, 30))], "item_id long, text string")
+    texts = [f"start {long} end", f"{words(5, 50)} {words(2, 30)}", f"{words(3, 30)} {words(6, 50)}", words(7, 90)]
+    docs = spark.createDataFrame([(i, t, "x") for i in (None, 4) for t in texts], "doc_id long, text string, leaking_doc string")
+    found = benchmark_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.overlap_words) for r in found} == {(i, item, n) for i in (None, 4) for item, n in ((1, 6000), (None, 30))}
+    kept = drop_leaking_documents(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, texts[3]), (4, texts[3])]
