@@ -24,9 +24,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keeps the document with the smallest id."""
-    groups = jaccard_join.near_duplicate_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near-duplicates.
+
+    Rows are told apart by number, as ids may repeat or be null. ``docs`` are read from files, so a row
+    gets the same number each time it is read.
+    """
+    numbered = docs.withColumn("row_number", F.monotonically_increasing_id())
+    groups = jaccard_join.near_duplicate_groups(numbered, id_col="row_number")
+    copies = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row_number"))
+    return numbered.join(copies, "row_number", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every remaining document, each with the byte of the text at which it ends."""
-    return pieces.encode_documents(docs, pieces.default_model())
+    """Piece ids of every remaining document, each with the byte of the text at which it ends, and the text decoded from them."""
+    return pieces.decode_documents(pieces.encode_documents(docs, pieces.default_model()), pieces.default_model())
 
 
 STAGES = [
