@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from ordermill.llm.words import text_slices
@@ -131,7 +130,7 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch], model_file: str, decode: bool) -> Iterator[pa.RecordBatch]:
     own = encoder(model_file)
     for batch in batches:
         for a, b in text_slices(batch["text"]):
@@ -141,31 +140,19 @@ def _encoded(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.
             ends = [own.spans(t, x)[1].astype(np.int32) for t, x in zip(texts, ids, strict=True)]
             cuts = pa.array(np.concatenate(([0], np.cumsum([len(x) for x in ids]))), pa.int32())
             flat = pa.array(itertools.chain.from_iterable(ids), pa.int32()), pa.array(np.concatenate(ends))
-            yield pa.record_batch([part["doc_id"], *(pa.ListArray.from_arrays(cuts, x) for x in flat)], ["doc_id", "ids", "ends"])
+            found = pa.record_batch([part["doc_id"], *(pa.ListArray.from_arrays(cuts, x) for x in flat)], ["doc_id", "ids", "ends"])
+            yield found.append_column("decoded", pa.array(own.processor.decode(ids, num_threads=1), pa.string())) if decode else found
 
 
-def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """``doc_id``, the piece ids, and the byte of the UTF-8 text at which each piece ends. A piece
-    begins where the one before it ends; the first begins at 0."""
+    begins where the one before it ends; the first begins at 0. With ``decode`` also ``decoded``, the text that
+    the ids stand for: the normalised one, whose spaces and some characters may differ from the source."""
     return docs.selectExpr(f"`{id_col}` AS doc_id", f"`{text_col}` AS text").mapInArrow(
-        lambda batches: _encoded(batches, model_file), f"doc_id {dict(docs.dtypes)[id_col]}, ids array<int>, ends array<int>"
+        lambda batches: _encoded(batches, model_file, decode), f"doc_id {dict(docs.dtypes)[id_col]}, ids array<int>, ends array<int>" + ", decoded string" * decode
     )
 
 
-def _decoded(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
-    processor = encoder(model_file).processor
-    for batch in batches:
-        for start in range(0, len(batch), 256):
-            part = batch.slice(start, 256)
-            yield part.append_column("decoded", pa.array(processor.decode(part["ids"].to_pylist(), num_threads=1), pa.string()))
-
-
-def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded`` (with piece ids in ``ids``) and ``decoded``, the text that the ids stand for. It is the normalised text:
-    runs of spaces and some characters differ from the source, which ``ends`` refer to."""
-    return encoded.mapInArrow(lambda batches: _decoded(batches, model_file), T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
-
-
 def _digests(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     own = encoder(model_file)
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()

@@ -24,10 +24,10 @@ def test_decodes_like_the_library(spark):
     model = pieces.default_model()
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     docs = frame(spark, TEXTS)
-    rows = pieces.decode_documents(pieces.encode_documents(docs.union(docs), model), model).collect()
+    rows = pieces.encode_documents(docs.union(docs), model, decode=True).collect()
     assert len(rows) == 2 * len(TEXTS)
     assert all(r.decoded == library.decode(library.encode(TEXTS[r.doc_id] or "")) for r in rows)
-    assert pieces.decode_documents(pieces.encode_documents(docs.limit(0), model), model).count() == 0
+    assert pieces.encode_documents(docs.limit(0), model, decode=True).count() == 0
 
 
 def test_spans_cut_the_text_at_pieces(spark):
