@@ -12,7 +12,6 @@ first language in alphabetical order wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ from ordermill.llm.words import text_bytes, text_slices
 DIMENSIONS = 1 << 14
 ORDERS = (1, 2, 3, 4)
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Letters lower-cased, bytes of non-ASCII letters as they are, all else as a space.
 FOLD = np.full(256, 32, np.uint8)
 FOLD[97:123] = FOLD[65:91] = np.arange(97, 123)
@@ -59,7 +57,7 @@ class LanguageModel:
         return (found @ self.landmarks.T.astype(np.float32)) / scale(found)[:, None] / scale(self.landmarks.astype(np.float32))
 
     def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
-        known = [bool(self.languages and t and LETTER.search(t)) for t in texts.to_pylist()]
+        known = [bool(self.languages and t and any(map(str.isalpha, t))) for t in texts.to_pylist()]
         if not any(known):
             return [UNKNOWN] * len(known), [0.0] * len(known)
         scores = np.clip((self.kernel(presence(texts)) @ self.weights + 1) / 2, 0, 1)

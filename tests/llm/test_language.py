@@ -21,6 +21,8 @@ def test_odd_texts(spark):
     assert [got[i] for i in (6, 7, 8)] == [("und", 0.0)] * 3
     assert got[9][0] in ("de", "en") and got[10][0] == "de"
     assert all(0 <= score <= 1 for _, score in got.values())
+    signs = language.identify(frame(spark, ["½ ² ① 12", "½ a"]), language.fit(docs)).orderBy("lang_pred").collect()
+    assert [r.lang_pred for r in signs].count("und") == 1
     nothing = language.fit(docs.filter("doc_id > 5"))
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
     assert language.identify(docs.limit(0), nothing).count() == 0
