@@ -40,6 +40,21 @@ def test_matches_brute_force(spark, monkeypatch, most_runs):
     assert got == expected(texts, 200)
 
 
+def test_runs_are_cut_to_what_another_has():
+    # Around "anchor" the first two have 12 bytes in common, the third only 7 with either.
+    runs = [b"xx--anchor++++yy", b"z--anchor++++", b"q-anchor#"]
+    assert repeats.longest_common_starts([b"abcd", b"b", b"abd", b""]) == [2, 0, 2, 0]
+    found = repeats.windows_in_common(runs, [4, 3, 2], 8)
+    assert [m.tolist() for m in found] == [[i in (2, 3, 4, 5, 6) for i in range(9)], [i in (1, 2, 3, 4, 5) for i in range(6)], [False, False]]
+
+
+def test_columns_with_a_dot_or_a_space(spark):
+    docs = frame(spark, [words(1, 100)] * 2).selectExpr("*", "1 AS `a.b`", "2 AS `c d`")
+    got = repeats.remove_repeated_strings(docs)
+    assert {"a.b", "c d"} <= set(got.columns)
+    assert {r["a.b"] for r in got.collect()} == {1}
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = frame(spark, [words(1, 100), words(2, 100)])
     assert {r.n_removed for r in repeats.remove_repeated_strings(docs).collect()} == {0}
