@@ -227,16 +227,15 @@ def _marks(places: list[int]) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def covered_spans(starts: list[int], windows: list[int], marks: list[bytes], length: int) -> list[tuple[int, int]]:
+def covered_spans(starts: list[int], marks: list[bytes], length: int) -> list[tuple[int, int]]:
     """The byte spans that the marked windows of a document cover, merged where they touch."""
-    spans: list[tuple[int, int]] = []
-    for start, n, bits in sorted(zip(starts, windows, marks, strict=True)):
-        for i in np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))[:n]).tolist():
-            if spans and start + i <= spans[-1][1]:
-                spans[-1] = spans[-1][0], start + i + length
-            else:
-                spans.append((start + i, start + i + length))
-    return spans
+    if not marks:
+        return []
+    marked = np.flatnonzero(np.unpackbits(np.frombuffer(b"".join(marks), np.uint8)))
+    bits = np.array([8 * len(m) for m in marks])
+    at = np.unique(marked + np.repeat(np.array(starts) - np.cumsum(bits) + bits, bits)[marked])
+    gaps = np.flatnonzero(np.diff(at) > length)
+    return list(zip(at[np.concatenate(([0], gaps + 1))].tolist(), (at[np.concatenate((gaps, [-1]))] + length).tolist(), strict=True))
 
 
 CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
@@ -248,7 +247,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             part, rows = batch.slice(a, b - a), []
             for text, runs in zip(part["text"].to_pylist(), part["runs"].to_pylist(), strict=True):
                 data, at, kept = (text or "").encode(), 0, []
-                spans = covered_spans(*([r[k] for r in runs or []] for k in ("start", "windows", "marks")), length)
+                spans = covered_spans(*([r[k] for r in runs or []] for k in ("start", "marks")), length)
                 for start, end in spans:
                     kept.append(data[at:start])
                     at = end
@@ -283,7 +282,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     places = windows.mapInArrow(lambda batches: _repeated_windows(batches, across), "content binary, place int").groupBy("content").agg(F.collect_list("place").alias("places"))
     found = found.union(places.select("content", F.udf(_marks, "binary", useArrow=True)("places"))).checkpoint()
     placed = texts.mapInArrow(lambda batches: _runs(batches, length, repeated.value, False), RUN).distinct().join(found, "content")
-    by_text = placed.groupBy("document", "version").agg(F.collect_list(F.struct("start", "windows", "marks")).alias("runs")).alias("found")
+    by_text = placed.groupBy("document", "version").agg(F.collect_list(F.struct("start", "marks")).alias("runs")).alias("found")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col and f"{c} " not in CUT]).alias("row"), F.col(text_col).alias("text"), document.alias("document"), version.alias("version")).alias("docs")
     joined = rows.join(by_text, same(F.col("docs.document"), F.col("found.document")) & (F.col("docs.version") == F.col("found.version")), "left").select("row", "text", "runs")
     return joined.mapInArrow(lambda batches: _cut(batches, length), T.StructType([rows.schema["row"], *T.StructType.fromDDL(CUT)])).select("row.*", *[x.split()[0] for x in CUT.split(", ")])
