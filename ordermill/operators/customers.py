@@ -140,3 +140,30 @@ def orphan_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Orders whose customer_id matches no profile row (exact text)."""
     known = updates.select("customer_id").distinct()
     return orders.join(known, "customer_id", "left_anti").select("order_id", "customer_id", "amount", "order_date")
+
+
+def profile_history_as_known(updates: DataFrame) -> DataFrame:
+    """Every state that the type 2 dimension has had: its versions, each with the time it was recorded.
+
+    ``recorded_from`` is when a version came to stand with these attributes and this validity, ``recorded_to``
+    when a newer or late change ended that (null: it still stands). The dimension is computed for each
+    customer at each moment a change of theirs was ingested, which takes rows in the square of a customer's
+    changes; these are few, while customers are many. Changes that repeat a row are left out first.
+    """
+    rows = updates.select(*PROFILE_COLUMNS).distinct()
+    by_moment = Window.partitionBy("customer_id").orderBy("moment")
+    moments = rows.select("customer_id", F.col("ingested_at").alias("moment")).distinct()
+    moments = moments.select("customer_id", "moment", F.row_number().over(by_moment).alias("number"), F.lead("moment").over(by_moment).alias("next"))
+    known = rows.join(moments, "customer_id").where(F.col("ingested_at") <= F.col("moment"))
+    at_moment = F.struct("customer_id", "moment", "number", "next").alias("customer_id")
+    versions = profile_history(known.select(at_moment, *PROFILE_COLUMNS[1:])).select("customer_id.*", *ATTRIBUTES, "valid_from", "valid_to")
+
+    # Consecutive moments with the same version have the same difference of both numbers.
+    version = ["customer_id", *ATTRIBUTES, "valid_from", "valid_to"]
+    run = F.col("number") - F.row_number().over(Window.partitionBy(*version).orderBy("number"))
+    return (
+        versions.withColumn("run", run)
+        .groupBy(*version, "run")
+        .agg(F.min("moment").alias("recorded_from"), F.max_by(F.struct("next"), "number")["next"].alias("recorded_to"))
+        .drop("run")
+    )

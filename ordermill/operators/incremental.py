@@ -7,6 +7,8 @@ A load store is a folder with three tables:
 * ``runs``    - one row per committed run: batch id, the attempt that wrote it, kind,
   delivery date, the watermark stored after the run and its counts.
 
+Batches taken back later are listed in ``withdrawn``, which readers of staging leave out.
+
 A load attempt writes its rows once into a new folder ``attempt=<id>`` and appends its run
 records last; that append is the commit. Readers only see (attempt, batch) pairs that have a
 run record, from the latest ``full`` run onward, so an attempt that stops before the
@@ -63,6 +65,7 @@ RUNS_SCHEMA = T.StructType(
         T.StructField("source_batch", T.LongType()),
     ]
 )
+WITHDRAWN_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 STAGING_COLUMNS = [
     "order_id", "customer_id", "amount", "status", "created_at", "updated_at", "channel", "order_date", "batch_date",
 ]
@@ -92,6 +95,7 @@ class LoadStore:
         self.staging = f"{self.root}/staging"
         self.rejects = f"{self.root}/rejects"
         self.runs = f"{self.root}/runs"
+        self.withdrawn = f"{self.root}/withdrawn"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -119,10 +123,11 @@ def run_summary(spark: SparkSession, store: LoadStore) -> tuple[int, str]:
 
 
 def visible_batches(spark: SparkSession, store: LoadStore, side: str = "clean") -> DataFrame:
-    """(batch_id, attempt) pairs readers may see: committed, from the latest full run
-    onward, with rows on ``side``. One row per run, so it stays small next to the data it
+    """(batch_id, attempt) pairs readers may see: committed, not withdrawn, from the latest full
+    run onward, with rows on ``side``. One row per run, so it stays small next to the data it
     selects."""
-    runs = read_runs(spark, store)
+    withdrawn = _read_or_empty(spark, store.withdrawn, WITHDRAWN_SCHEMA)
+    runs = read_runs(spark, store).join(F.broadcast(withdrawn), "batch_id", "left_anti")
     full_from = runs.where(F.col("kind") == FULL).agg(F.max("batch_id").alias("_from"))
     return (
         runs.crossJoin(full_from)

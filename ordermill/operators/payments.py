@@ -6,9 +6,11 @@ one-to-one on order_id and a heavily charged order cannot fan out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.parsing import is_missing
+
 REVENUE = "decimal(28,2)"
 SUCCEEDED = "succeeded"
 
@@ -90,3 +92,36 @@ def duplicate_charges(payments: DataFrame) -> DataFrame:
             F.count_distinct("order_id").cast("bigint").alias("orders"),
         )
     )
+
+
+def status_conflicts(history: DataFrame, payments: DataFrame, paid: str = "paid") -> DataFrame:
+    """When an order's status disagreed with its payments, from the history of its versions.
+
+    An order is charged from its first succeeded payment on. A status stands until the next change, and of
+    versions with the same change time the first counts. Each status is cut where the charge falls into it;
+    neighbouring pieces with the same issue then form one row. The last piece of an order has no end.
+    """
+    by_version = Window.partitionBy("order_id").orderBy("version_no")
+    by_time = Window.partitionBy("order_id").orderBy("start")
+    charges = payments.where(F.col("status") == SUCCEEDED).groupBy("order_id").agg(F.min("attempted_at").cast("timestamp_ntz").alias("charged_at"))
+    versions = history.where(~is_missing("order_id")).select("order_id", "version_no", "status", F.col("changed_at").alias("start"))
+    first = versions.withColumn("_before", F.lag("start").over(by_version)).where(F.col("_before").isNull() | (F.col("_before") < F.col("start")))
+    spans = first.withColumn("end", F.lead("start").over(by_time)).join(charges, "order_id", "left")
+
+    is_paid = F.coalesce(F.col("status") == paid, F.lit(False))
+    until = F.least("end", "charged_at")  # leaves out nulls: both mean never
+    uncharged = F.struct(F.col("start"), until.alias("end"), F.when(is_paid, "paid_without_payment").alias("issue"))
+    charged = F.struct(F.greatest("start", "charged_at").alias("start"), F.col("end"), F.when(~is_paid, "captured_not_paid").alias("issue"))
+    pieces = F.array_compact(
+        F.array(
+            F.when(F.col("charged_at").isNull() | (F.col("charged_at") > F.col("start")), uncharged),
+            F.when(F.col("charged_at").isNotNull() & (F.col("end").isNull() | (F.col("charged_at") < F.col("end"))), charged),
+        )
+    )
+    issues = spans.select("order_id", F.inline(pieces))
+    turns = issues.withColumn("_first", F.row_number().over(by_time) == 1).withColumn("_same", F.col("issue").eqNullSafe(F.lag("issue").over(by_time)))
+    turns = turns.where(F.col("_first") | ~F.col("_same")).withColumn("ended_at", F.lead("start").over(by_time))
+    return turns.where(F.col("issue").isNotNull()).select(
+        "order_id", "issue", F.col("start").alias("started_at"), "ended_at",
+        F.timestamp_diff("SECOND", F.col("start"), F.col("ended_at")).cast("bigint").alias("seconds"),
+    )

@@ -61,3 +61,8 @@ def top_segment_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders whose customer has no profile."""
     return customers.orphan_orders(_clean(spark, data_dir), _updates(spark, data_dir))
+
+
+def customer_history_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile history as it was known at any past moment."""
+    return customers.profile_history_as_known(_updates(spark, data_dir))

@@ -189,6 +189,14 @@ def late_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.repair_late_orders(spark, _lines(spark, data_dir), store, fact)
 
 
+def bad_run_rollback(spark: SparkSession, data_dir: str, first: date = date(2026, 11, 1), last: date = date(2026, 11, 7)) -> DataFrame:
+    """The fact of daily runs after those of a bad week were taken back."""
+    store = replayed_store(spark, data_dir)
+    fact = facts.FactStore(f"{store.root}/fact_store")
+    facts.merge_into_fact(spark, fact, inc.read_staging(spark, store))
+    return repairs.roll_back_runs(spark, store, fact, first, last)
+
+
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a daily run changed a day's order count or revenue."""
     return marts.revenue_restatements(inc.read_staging(spark, replayed_store(spark, data_dir)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators import cleaning, payments
+from ordermill.operators import cleaning, history, payments
 from ordermill.sources.tables import read_table
 
 
@@ -39,3 +39,8 @@ def daily_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge references reported on more than one payment row."""
     return payments.duplicate_charges(_payments(spark, data_dir))
+
+
+def payment_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long each order's status disagreed with its payments."""
+    return payments.status_conflicts(history.version_history(read_table(spark, data_dir, "order_feed")), _payments(spark, data_dir))

@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ordermill.operators import api, cleaning, multisource, uploads
+from ordermill.operators.fields import field_inventory
 from ordermill.plans import ingest
 
 HEADER = "order_id,customer_id,amount,status,created_at,updated_at,channel"
@@ -236,3 +237,18 @@ def test_pages_with_repeated_keys_or_null_records_are_split(spark):
     assert (first.order_id, first.note, first.amount, first.item_count) == ("A1", "last", Decimal("8.00"), 2)
     assert str(first.updated_at) == t
     assert multisource.api_rows(records).orderBy("_pos").select("order_id", "amount", "updated_at").first() == ("A1", "8", t)
+
+
+def test_fields_of_records_with_their_kinds(spark):
+    records = [
+        ('{"id": "x", "items": [{"sku": "a", "n": 1}, {"sku": null}], "id": 7}', dt.datetime(2025, 5, 1)),
+        ('{"items": [], "ok": true, "n\\ud800": ' + "9" * 5000 + "}", dt.datetime(2025, 5, 3)),
+        ("[1.5, [null]]", dt.datetime(2025, 5, 2)),
+    ]
+    found = field_inventory(spark.createDataFrame(records, "record string, seen_at timestamp_ntz")).collect()
+    assert {(r.path, r.kind): (r.n, r.records, r.first_seen.day, r.last_seen.day) for r in found} == {
+        ("$", "object"): (2, 2, 1, 3), ("$", "array"): (1, 1, 2, 2), ("$[]", "number"): (1, 1, 2, 2), ("$[]", "array"): (1, 1, 2, 2),
+        ("$[][]", "null"): (1, 1, 2, 2), ("$.id", "number"): (1, 1, 1, 1), ("$.items", "array"): (2, 2, 1, 3), ("$.items[]", "object"): (2, 1, 1, 1),
+        ("$.items[].sku", "string"): (1, 1, 1, 1), ("$.items[].sku", "null"): (1, 1, 1, 1), ("$.items[].n", "number"): (1, 1, 1, 1),
+        ("$.ok", "boolean"): (1, 1, 3, 3), ("$.n?", "number"): (1, 1, 3, 3),
+    }

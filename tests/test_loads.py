@@ -279,3 +279,26 @@ def test_backfill_preview(spark, feed_dir):
         "on the mark": ("add", [], None, money("50.00")),
         "very late": ("add", [], None, money("60.00")),
     }
+
+
+def test_runs_taken_back_restore_what_they_replaced(spark, feed_dir):
+    store = loads.replayed_store(spark, feed_dir)
+    fact = facts.FactStore(f"{store.root}/fact_store")
+    facts.merge_into_fact(spark, fact, inc.read_staging(spark, store))
+    assert _amounts(repairs.roll_back_runs(spark, store, fact, date(2025, 9, 12), date(2025, 9, 30))) == FACT
+
+    thursday = (date(2025, 9, 11), date(2025, 9, 11))
+    found = repairs.roll_back_runs(spark, store, fact, *thursday)
+    # The order that lacked its channel was loaded on that day only.
+    want = {order: amount for order, amount in FACT.items() if order != "lacks channel"} | {"newest version": "12.00"}
+    assert _amounts(found) == want
+    assert {r["order_id"] for r in found.where("restored").collect()} == {"newest version"}
+    assert {r["batch_id"] for r in inc.read_staging(spark, store).collect()} == {1}
+    assert _amounts(repairs.roll_back_runs(spark, store, fact, *thursday)) == want
+    assert _amounts(facts.latest_per_order(inc.read_staging(spark, store))) == want
+
+
+def test_a_run_taken_back_leaves_orders_of_later_runs(spark, feed_dir):
+    found = loads.bad_run_rollback(spark, feed_dir, date(2025, 9, 10), date(2025, 9, 10))
+    assert _amounts(found) == {"newest version": "15.00", "lacks channel": "30.00"}
+    assert found.where("restored").isEmpty()
