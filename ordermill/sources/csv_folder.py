@@ -217,8 +217,12 @@ class CsvFolder:
         first = self.splits.filter("split = 0").select("file", "header")
         return self.files.join(first, "file", "left").select(F.col("file").alias("file_name"), F.coalesce("header", F.lit("")).alias("header"))
 
-    def records(self, columns: Sequence[str], files: DataFrame) -> DataFrame:
-        """The data records, as ``record_schema`` has them, of the files named by ``files``, whose header is ``columns``."""
+    def records(self, columns: Sequence[str], files: DataFrame, path: str | None = None) -> DataFrame:
+        """The data records, as ``record_schema`` has them, of the files named by ``files``, whose header is ``columns``.
+
+        They are written to ``path``, a new folder. Without columns every record comes as its text ``raw``.
+        """
+        path = path or f"{self.work_dir}/records"
         schema = record_schema(columns)
         arrow = pa.schema([(f.name, {T.LongType(): pa.int64(), T.BooleanType(): pa.bool_()}.get(f.dataType, pa.string())) for f in schema])
         with_pieces = pa.schema([*arrow, ("piece_from", pa.int64()), ("piece", pa.string())])
@@ -226,8 +230,8 @@ class CsvFolder:
         # However Spark joins, all lines of a split meet in one task; the sort restores their order.
         lines = _lines(self.spark, self.folder).withColumn("seq", F.monotonically_increasing_id()).join(starts, ["file", "split"])
         cut = lines.sortWithinPartitions("file", "split", "seq").mapInArrow(lambda b: _cut_records(b, columns, with_pieces), T.StructType([*schema, *PIECE]))
-        cut.write.parquet(f"{self.work_dir}/records")
-        landed = self.spark.read.schema(T.StructType([*schema, *PIECE])).parquet(f"{self.work_dir}/records")
+        cut.write.parquet(path)
+        landed = self.spark.read.schema(T.StructType([*schema, *PIECE])).parquet(path)
         in_order = F.array_sort(F.collect_list(F.struct("piece_from", "piece")))
         pieces = landed.filter("piece IS NOT NULL").groupBy("file_name", "record_no").agg(F.array_join(F.transform(in_order, lambda p: p["piece"]), "\n").alias("text"))
         return landed.filter("piece IS NULL").drop("piece_from", "piece").union(pieces.mapInArrow(lambda b: _join_pieces(b, columns, arrow), schema))

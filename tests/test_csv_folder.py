@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from ordermill.functions.csv_text import open_after
 from ordermill.operators import uploads
-from ordermill.plans.csv_loads import load_csv_folder
+from ordermill.plans.csv_loads import column_places, load_csv_folder, release_quarantined
 from ordermill.sources.csv_folder import CsvFolder
 
 HEADER = "order_id,customer_id,amount,status,created_at,updated_at,channel"
@@ -111,3 +111,40 @@ def test_load_with_hand_worked_rows(spark, tmp_path, small_splits):
 def test_a_missing_folder_fails_the_run(spark, tmp_path):
     with pytest.raises(AnalysisException):
         load_csv_folder(spark, os.path.join(tmp_path, "nowhere"))
+
+
+def test_headers_that_tell_their_columns():
+    assert column_places(HEADER) == [0, 1, 2, 3, 4, 5, 6, 7]
+    assert column_places('status, Order ID ,"AMOUNT",note,customer_id,created at,updated_at') == [1, 4, 2, 0, 5, 6, -1, 7]
+    assert column_places(f"{HEADER},Channel") is None
+    assert column_places(f"{HEADER},amount") is None
+    assert column_places(HEADER.replace("amount", "total")) is None
+    assert column_places("") is None
+
+
+def test_quarantined_files_released_by_column_names(spark, tmp_path, small_splits):
+    folder = _write(
+        tmp_path / "in",
+        {
+            "good.csv": f"{HEADER}\nO1,C1,1.00,paid,{T1},{T1},web\nO2,C2,2.00,paid,{T1},{T1},web\n",
+            "no_channel.csv": f"order_id,customer_id,amount,status,created_at,updated_at\nO1,C1,9.00,paid,{T1},{T2}\nO2,C2,9.00,paid,{T1},{T1}\nO3,,1.00,paid,{T1},{T1}\nO4,C4\n",
+            "renamed.csv": f'Channel,note,Order ID,customer_id,status,amount,created_at,updated_at\napp,"x,\ny",O5,C5,paid,"1,000.00",{T1},{T1}\n,,O6,C6,paid,1.00,{T1},{T1}\n,,O7,C7,paid,1.00,{T1},soon\n',
+            "unclear.csv": f"id,{HEADER[9:]}\nO9,C9,1.00,paid,{T1},{T1},web\n",
+        },
+    )
+    once = release_quarantined(spark, load_csv_folder(spark, folder))
+    want = {
+        "O1": (Decimal("9.00"), None, "no_channel.csv", 1, True),
+        "O2": (Decimal("2.00"), "web", "good.csv", 2, False),
+        "O5": (Decimal("1000.00"), "app", "renamed.csv", 1, True),
+    }
+    for release in (once, release_quarantined(spark, once)):
+        assert {r.order_id: (r.amount, r.channel, r.file_name, r.record_no, r.released) for r in release.orders.collect()} == want
+        assert {r.file_name: r.verdict for r in release.quarantined.collect()} == {"unclear.csv": "missing_columns"}
+    assert {(r.file_name, r.record_no): (r.reasons, r.raw) for r in once.rejects.collect()} == {
+        ("no_channel.csv", 3): (["missing_value"], None),
+        ("no_channel.csv", 4): (["malformed"], "O4,C4"),
+        ("renamed.csv", 2): (["missing_value"], None),
+        ("renamed.csv", 3): (["bad_cursor"], None),
+    }
+    assert {r.file_name: (r.records, r.loaded, r.set_aside, r.replaced) for r in once.report.collect()} == {"no_channel.csv": (4, 2, 2, 0), "renamed.csv": (3, 1, 2, 0)}
