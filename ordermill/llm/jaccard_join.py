@@ -46,6 +46,8 @@ LARGE_PARTITIONS, LEAST_ELEMENTS = 128, 3
 LARGE_PERCENT = 80
 #: So many nodes are compared with one copy of their hub's text; a larger group is dealt to several tasks.
 HUB_BLOCK = 2000
+#: Length of a set's sketch in 64-bit words.
+SKETCH_WORDS = 8
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -211,6 +213,16 @@ def _unpacked(packed: pa.Array, words: int) -> list[np.ndarray]:
     return shingle_sets(pa.array([zlib.decompress(x) for x in packed.to_pylist()], pa.binary()), words)
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """For every bit, whether an odd number of elements falls on it.
+
+    Elements in common cancel out, so two sets differ in at least as many elements as their sketches in bits.
+    """
+    bits = 64 * SKETCH_WORDS
+    odd = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _compared(batches: Iterator[pa.RecordBatch], words: int, percent: int, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each node against its hub, whose text comes first: elements in common, whether they link, and what it may share with others beyond the hub.
 
@@ -222,7 +234,7 @@ def _compared(batches: Iterator[pa.RecordBatch], words: int, percent: int, repea
     for batch in batches:
         for start in range(0, len(batch), 256):
             part = batch.slice(start, 256)
-            sizes, common, hub_sizes, beyond = [], [], [], []
+            sizes, common, hub_sizes, beyond, sketches = [], [], [], [], []
             is_hub = pc.is_null(part["node"]).to_numpy(zero_copy_only=False)
             for own, new_hub in zip(_unpacked(part["packed"], words), is_hub, strict=True):
                 if new_hub:
@@ -235,9 +247,10 @@ def _compared(batches: Iterator[pa.RecordBatch], words: int, percent: int, repea
                 sizes.append(len(own))
                 common.append(int(inside.sum()))
                 hub_sizes.append(len(hub))
+                sketches.append(sketch(own))
                 beyond.append(rest[seen][: max(0, len(rest) - need + 1 - int((~seen).sum()))].view(np.int64))
-            found = [pa.array(c, pa.int64()) for c in (sizes, common, hub_sizes)] + [pa.array(beyond, pa.list_(pa.int64()))]
-            rows = pa.record_batch([part["node"], part["hub"], part["primary"], *found], ["node", "hub", "primary", "size", "common", "hub_size", "beyond"])
+            found = [pa.array(c, pa.int64()) for c in (sizes, common, hub_sizes)] + [pa.array(c, pa.list_(pa.int64())) for c in (beyond, sketches)]
+            rows = pa.record_batch([part["node"], part["hub"], part["primary"], *found], ["node", "hub", "primary", "size", "common", "hub_size", "beyond", "sketch"])
             yield rows.filter(pa.array(~is_hub))
 
 
@@ -276,7 +289,7 @@ def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
     columns = ["hub", "block", "node", "primary", "packed"]
     first = first.withColumns({"node": F.lit(None).cast("long"), "primary": F.lit(None).cast("long")})
     in_blocks = dealt.select(*columns).union(first.select(*columns)).repartition("hub", "block").sortWithinPartitions("hub", "block", F.asc_nulls_first("node"))
-    schema = "node long, hub long, primary long, size long, common long, hub_size long, beyond array<long>"
+    schema = "node long, hub long, primary long, size long, common long, hub_size long, beyond array<long>, sketch array<long>"
     compared = in_blocks.mapInArrow(lambda batches: _compared(batches, words, percent, elements.value), schema).checkpoint()
 
     is_linked = 100 * F.col("common") >= percent * (F.col("size") + F.col("hub_size") - F.col("common"))
@@ -288,11 +301,14 @@ def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
 
 def _open_pairs(compared: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of nodes with a common hub that may link though their components don't yet."""
-    right = {c: f"other_{c}" for c in ("node", "size", "common", "component", "primary")}
+    right = {c: f"other_{c}" for c in ("node", "size", "common", "component", "primary", "sketch")}
     # Nodes with the same first hub are paired there and nowhere else.
     here = F.col("component") != F.col("other_component")
     here &= (F.col("primary") != F.col("other_primary")) | (F.col("primary") == F.col("hub"))
     here &= 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    # Sets that link differ in few elements for their sizes, and their sketches in no more bits.
+    bits = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS))
+    here &= (100 + percent) * bits <= (100 - percent) * (F.col("size") + F.col("other_size"))
     pair = [F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")]
 
     beyond = compared.select("hub", F.explode("beyond").alias("element"), *right)

@@ -96,3 +96,14 @@ def test_large_sets_at_the_threshold_share_enough_signatures(percent):
         elements = r.integers(0, 2**63, size + only, dtype=np.uint64)
         found, of = jaccard_join.signatures([np.sort(elements[:size]), np.sort(elements[only:])], percent)
         assert len(np.intersect1d(found[of == 0], found[of == 1])) >= 4
+
+
+def test_sketches_never_differ_in_more_bits_than_their_sets_in_elements():
+    r = np.random.default_rng(3)
+    for size in [1, 5, 60, 300, 4000]:
+        for changed in [0, 1, size // 5, size]:
+            a = r.integers(0, 2**64, size, np.uint64)
+            b = np.concatenate((a[changed:], r.integers(0, 2**64, changed, np.uint64)))
+            bits = sum(int(x).bit_count() for x in (jaccard_join.sketch(a) ^ jaccard_join.sketch(b)).view(np.uint64))
+            assert bits <= len(np.setxor1d(a, b))
+            assert changed != size // 5 or changed == 0 or size > 300 or bits > changed
