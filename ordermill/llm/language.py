@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.llm.words import text_bytes, text_slices
 
@@ -77,7 +78,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400, landmarks: int = 192, ridge: float = 1e-4) -> LanguageModel:
-    """Learns from about ``per_language`` texts of each language, drawn by a hash of the text, and
+    """Learns from about ``per_language`` different texts of each language, drawn by their hash, and
     at most twice as many in all; what reaches the driver is a fixed number of bits for each."""
     texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang IS NOT NULL AND text IS NOT NULL")
     counts = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
@@ -85,7 +86,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.uint8), np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    sample = texts.filter(draw < share[F.col("lang")]).limit(2 * per_language * len(counts))
+    sample = texts.filter(draw < share[F.col("lang")]).dropDuplicates(["lang", "text"]).limit(2 * per_language * len(counts))
     rows = sorted((r.lang, bytes(r.found)) for r in sample.mapInArrow(_packed, "lang string, found binary").collect())
     languages = sorted({lang for lang, _ in rows})
     found = np.unpackbits(np.frombuffer(b"".join(f for _, f in rows), np.uint8)).reshape(len(rows), DIMENSIONS)
@@ -110,5 +111,5 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep
                     langs, scores = shared.value.predict(part["text"])
                     yield pa.record_batch([part["row"], pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
 
-    schema = f"row {kept.schema['row'].dataType.simpleString()}, lang_pred string, score double"
+    schema = T.StructType([kept.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return kept.mapInArrow(predicted, schema).select("row.*", "lang_pred", "score")

@@ -178,7 +178,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kept = F.when(F.col("found.bitmap").isNull(), F.coalesce(text, F.lit(""))).otherwise(F.udf(kept_lines, "string", useArrow=True)(text, F.col("found.bitmap")))
     n_lines = F.size(F.split(F.coalesce(text, F.lit("")), "\n", -1)).cast("long")
     return joined.select(
-        *[kept.alias(c) if c == text_col else F.col(f"docs.{c}") for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        *[kept.alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")],
         n_lines.alias("n_lines"),
         F.coalesce(F.col("found.n_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )

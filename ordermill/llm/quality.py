@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.llm.words import shingle_hashes, text_bytes, text_slices, word_hashes
 
@@ -171,7 +172,8 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def fit(docs: DataFrame, text_col: str = "text", training_rows: int = 4000) -> QualityModel:
     """Estimates the labellers from all documents, then trains the scorer on about
-    ``training_rows`` of them (twice as many at most), drawn by a hash of the text."""
+    ``training_rows`` different texts (twice as many at most), drawn by their hash. A text that many
+    documents repeat is one row, so it can't crowd out the others."""
     texts = docs.select(F.col(text_col).alias("text"))
     seen = texts.mapInArrow(_patterns, "votes binary, texts long").groupBy("votes").agg(F.sum("texts").alias("texts")).collect()
     if not seen:
@@ -180,7 +182,7 @@ def fit(docs: DataFrame, text_col: str = "text", training_rows: int = 4000) -> Q
     good = label_model(patterns, np.array([r.texts for r in seen], float))
     label = {bytes(r.votes): p for r, p in zip(seen, good, strict=True)}
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    sample = texts.filter(draw < training_rows / sum(r.texts for r in seen)).limit(2 * training_rows)
+    sample = texts.filter(draw < training_rows / sum(r.texts for r in seen)).dropDuplicates(["text"]).limit(2 * training_rows)
     rows = sample.mapInArrow(_training_rows, "votes binary, features binary").collect()
     if not rows:
         return QualityModel(np.zeros(DIMENSIONS), 0.0)
@@ -200,4 +202,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
             quality = np.where(n > 0, shared.value.score(features(part["text"], measured)), 0.0)
             yield pa.record_batch([part["row"], pa.array(quality, pa.float64())], ["row", "quality"])
 
-    return kept.mapInArrow(scored, f"row {kept.schema['row'].dataType.simpleString()}, quality double").select("row.*", "quality")
+    return kept.mapInArrow(scored, T.StructType([kept.schema["row"], T.StructField("quality", T.DoubleType())])).select("row.*", "quality")
