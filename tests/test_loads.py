@@ -163,6 +163,14 @@ def test_a_load_scans_the_feed_twice(spark, feed_dir):
     assert counted.value == 2 * len(FEED)
 
 
+def test_fields_of_skipped_lines_do_not_travel(spark, feed_dir):
+    lines = _lines(spark, feed_dir)
+    runs = inc.plan_runs(lines, "2025-09-10 15:00:00", 1, by_date=False)
+    skipped = inc.run_outcome(inc.with_run(spark, lines, runs, by_date=False)).where("load_status = 'skipped'").collect()
+    assert len(skipped) == len({(r["file_name"], r["line_no"]) for r in skipped}) > 0
+    assert {r[c] for r in skipped for c in inc.FEED_COLUMNS} == {None}
+
+
 def test_stop_before_commit_then_retry_loads_once(spark, feed_dir):
     row = loads.crash_retry_recovery(spark, feed_dir).first()
     assert (row["committed_batches"], row["staging_rows"], row["staging_orders"]) == (1, 8, 8)
