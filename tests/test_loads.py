@@ -171,6 +171,20 @@ def test_fields_of_skipped_lines_do_not_travel(spark, feed_dir):
     assert {r[c] for r in skipped for c in inc.FEED_COLUMNS} == {None}
 
 
+def test_publishing_cleans_the_feed_once(spark, feed_dir, monkeypatch):
+    counted = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counted.add(batch.num_rows)
+            yield batch
+
+    lines = _lines(spark, feed_dir).mapInArrow(count, SCHEMA)
+    monkeypatch.setattr(loads, "_lines", lambda spark, data_dir: lines)
+    assert loads.partitioned_serving_publish(spark, feed_dir).count() > 0
+    assert counted.value == len(FEED)
+
+
 def test_stop_before_commit_then_retry_loads_once(spark, feed_dir):
     row = loads.crash_retry_recovery(spark, feed_dir).first()
     assert (row["committed_batches"], row["staging_rows"], row["staging_orders"]) == (1, 8, 8)
