@@ -1,6 +1,6 @@
 """HTTP fetch of page URLs on the executors, with a timeout and bounded retries.
 
-A table of URLs is spread over tasks by URL; each task fetches its URLs one after another
+A table of URLs is spread over tasks; each task fetches several of its URLs at the same time
 with ``mapInPandas`` and returns one row per URL: attempts made, the final status, body
 and transport error. Timeouts, connection errors and 5xx answers are retried with a
 growing pause, up to ``max_attempts``; any other answer, a 4xx above all, ends the URL.
@@ -12,9 +12,10 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +29,7 @@ FETCH_SCHEMA = T.StructType(
     ]
 )
 
-# (status or None, body or None, transport error or None) for one GET.
+# (status or None, body or None, transport error or None) for one GET. Threads of a task share it.
 Fetch = Callable[[str, float], tuple]
 
 
@@ -65,18 +66,27 @@ def fetch_pages(
     timeout: float = 5.0,
     max_attempts: int = 3,
     backoff: float = 0.5,
-    urls_per_task: int = 20,
+    urls_per_task: int = 640,
+    at_once: int = 32,
+    together: Column | None = None,
 ) -> DataFrame:
     """One row per distinct ``url`` of ``urls``: attempts, final status, body and error.
 
-    Fetching is waiting, so the urls are spread over as many tasks as their number asks for.
+    Fetching is waiting, so each task has up to ``at_once`` requests open, and the urls are spread over
+    as many tasks as their number asks for. Urls with the same value of ``together`` are fetched by the
+    same task, one group after another.
     """
 
     def run(batches):
-        for pdf in batches:
-            rows = [fetch_with_retry(u, fetch, timeout, max_attempts, backoff) for u in pdf["url"]]
-            yield pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames())
+        with ThreadPoolExecutor(at_once) as pool:
+            for pdf in batches:
+                # A few answers at a time, as bodies may be large.
+                for start in range(0, len(pdf), 4 * at_once):
+                    part = pdf["url"][start : start + 4 * at_once]
+                    rows = pool.map(lambda u: fetch_with_retry(u, fetch, timeout, max_attempts, backoff), part)
+                    yield pd.DataFrame(list(rows), columns=FETCH_SCHEMA.fieldNames())
 
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
     tasks = max(1, -(-distinct.count() // urls_per_task))
-    return distinct.repartition(tasks, "url").mapInPandas(run, FETCH_SCHEMA)
+    group = F.col("url") if together is None else together
+    return distinct.repartition(tasks, group).sortWithinPartitions(group).mapInPandas(run, FETCH_SCHEMA)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import api, cleaning, multisource, uploads
 from ordermill.operators.fields import field_inventory
 from ordermill.plans import ingest
+from ordermill.sources.http import fetch_pages
 
 HEADER = "order_id,customer_id,amount,status,created_at,updated_at,channel"
 
@@ -213,8 +215,6 @@ class StubServer:
 
 
 def test_fetch_retries_only_transient_errors(spark):
-    from ordermill.sources.http import fetch_pages
-
     urls = spark.createDataFrame([("u-ok",), ("u-404",), ("u-500",), ("u-down",), ("u-ok",)], "url string")
     got = {r["url"]: r for r in fetch_pages(urls, fetch=StubServer(), backoff=0.0).collect()}
     assert len(got) == 4
@@ -224,6 +224,34 @@ def test_fetch_retries_only_transient_errors(spark):
     assert (got["u-down"]["attempts"], got["u-down"]["status_code"], got["u-down"]["error"]) == (3, None, "timeout")
 
 
+class BusyServer:
+    """Made-up server that answers with the number of requests open at the time."""
+
+    def __init__(self):
+        self.open = []
+
+    def __call__(self, url, timeout):
+        self.open.append(url)
+        time.sleep(0.05)
+        answer = 200, str(len(self.open)), None
+        self.open.remove(url)
+        return answer
+
+
+def test_a_task_has_several_requests_open(spark):
+    urls = spark.range(40).selectExpr("concat('u-', id) as url")
+    rows = fetch_pages(urls, fetch=BusyServer(), at_once=8).collect()
+    assert {r["url"] for r in rows} == {f"u-{i}" for i in range(40)}
+    assert 1 < max(int(r["body"]) for r in rows) <= 8
+
+
+def test_urls_that_belong_together_are_fetched_by_one_task(spark):
+    urls = spark.range(60).selectExpr("concat(id % 6, '-', id) as url")
+    fetched = fetch_pages(urls, fetch=BusyServer(), urls_per_task=10, together=F.substring("url", 1, 1))
+    tasks = fetched.select(F.substring("url", 1, 1).alias("group"), F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() == 6
+
+
 def test_pages_with_repeated_keys_or_null_records_are_split(spark):
     t = "2026-01-01 10:00:00"
     doubled = f'{{"order_id":"A1","note":1,"note":"last","amount":"7.50","amount":8,"updated_at":"{t}","items":[{{"sku":"s","sku":"t"}},3]}}'
