@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import api, cleaning, multisource, uploads
@@ -91,13 +91,13 @@ class LandedPages:
     records: int
 
 
-def fetch_and_land(spark: SparkSession, urls: DataFrame, out_dir: str, fetch: Fetch = http_get, backoff: float = 0.5) -> LandedPages:
+def fetch_and_land(spark: SparkSession, urls: DataFrame, out_dir: str, fetch: Fetch = http_get, backoff: float = 0.5, together: Column | None = None) -> LandedPages:
     """Fetches every url (5 s timeout, up to three requests for timeouts and 5xx), writes the records of
     all pages that are JSON arrays to ``out_dir/records`` as JSON lines and lists the failures.
-    If no url landed, the records of the last call stay as they are."""
+    If no url landed, the records of the last call stay as they are. ``together`` is that of ``fetch_pages``."""
     run = f"{out_dir.rstrip('/')}/runs/{uuid.uuid4().hex}"
     # Answers are written before anything reads them, so that no page is requested again.
-    fetch_pages(urls, fetch, backoff=backoff).write.parquet(f"{run}/answers")
+    fetch_pages(urls, fetch, backoff=backoff, together=together).write.parquet(f"{run}/answers")
     answers = spark.read.parquet(f"{run}/answers")
     elements = F.when(F.col("status_code") == 200, api.array_elements(F.col("body")))
     judged = answers.withColumn("elements", elements).withColumn("landed", F.col("elements").isNotNull())
