@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermill.functions.parsing import order_date, parse_amount, parse_timestamp
 from ordermill.operators import marts, quality
 from ordermill.operators import incremental as inc
 from ordermill.operators.cleaning import (
@@ -22,7 +23,6 @@ from ordermill.operators.cleaning import (
     LINE_KEY,
     dedup_latest,
     distinct_lines,
-    typed_orders,
     validate,
     with_cursor,
 )
@@ -33,7 +33,16 @@ LINE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in FEED_COLUMNS]
     + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
 )
-VERSION_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField("cursor", T.TimestampNTZType())])
+#: A version is judged and its values are parsed once, when its line arrives.
+VERSION_SCHEMA = T.StructType(
+    [
+        *LINE_SCHEMA.fields,
+        T.StructField("cursor", T.TimestampNTZType()),
+        T.StructField("reasons", T.ArrayType(T.StringType())),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("money", T.DecimalType(18, 2)),
+    ]
+)
 PROFILE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in PROFILE_COLUMNS[:6]]
     + [
@@ -74,7 +83,9 @@ def _fold_feed_batch(spark: SparkSession, store: FeedStreamStore):
         if batch_id <= done:
             return
         lines = with_cursor(batch.select(*LINE_SCHEMA.fieldNames()))
-        latest = dedup_latest(store.versions.read(spark, version).unionByName(lines.where(F.col("cursor").isNotNull())))
+        # Only each order's latest line of the batch is judged and can replace the stored version.
+        arrived = validate(dedup_latest(lines)).drop("is_dirty").withColumns({"order_date": order_date(parse_timestamp("created_at")), "money": parse_amount("amount")})
+        latest = dedup_latest(store.versions.read(spark, version).unionByName(arrived))
         bad = distinct_lines(
             store.bad_lines.read(spark, version).unionByName(
                 lines.where(F.col("cursor").isNull()).select(*LINE_SCHEMA.fieldNames())
@@ -83,7 +94,7 @@ def _fold_feed_batch(spark: SparkSession, store: FeedStreamStore):
         nxt = version + 1
         store.versions.write(spark, latest, nxt)
         store.bad_lines.write(spark, bad, nxt)
-        clean = typed_orders(validate(store.versions.read(spark, nxt)).where(~F.col("is_dirty")))
+        clean = store.versions.read(spark, nxt).where(F.size("reasons") == 0).select("order_date", F.col("money").alias("amount"))
         store.serving.write(spark, marts.daily_summary(clean), nxt)
         # The versions table's log commits all three tables of this batch.
         store.bad_lines.commit(spark, nxt, batch_id)
@@ -109,7 +120,7 @@ def serving_now(spark: SparkSession, store: FeedStreamStore) -> DataFrame:
 def reject_counts_now(spark: SparkSession, store: FeedStreamStore) -> DataFrame:
     """Per rule, how many current rejects carry it: dirty latest versions and bad-cursor lines."""
     version, _ = store.versions.last_commit(spark)
-    dirty = validate(store.versions.read(spark, version)).where(F.col("is_dirty")).select("reasons")
+    dirty = store.versions.read(spark, version).where(F.size("reasons") > 0).select("reasons")
     bad = store.bad_lines.read(spark, version).select(F.array(F.lit(BAD_CURSOR)).alias("reasons"))
     return quality.reason_counts(dirty.unionByName(bad))
 
