@@ -164,10 +164,17 @@ def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Votes and features of each text. Most features of a text are zero; only the others are returned, with their slots."""
     for part in _slices(batches):
         measured, n = measures(part["text"])
-        rows = [x.astype(np.float32).tobytes() for x in features(part["text"], measured)[n > 0]]
-        yield pa.record_batch([pa.array([v.astype(np.uint8).tobytes() for v in votes(measured)[n > 0]], pa.binary()), pa.array(rows, pa.binary())], ["votes", "features"])
+        found = features(part["text"], measured)[n > 0].astype(np.float32)
+        slots = [np.flatnonzero(x) for x in found]
+        columns = [
+            [v.astype(np.uint8).tobytes() for v in votes(measured)[n > 0]],
+            [s.astype(np.uint16).tobytes() for s in slots],
+            [x[s].tobytes() for x, s in zip(found, slots, strict=True)],
+        ]
+        yield pa.record_batch([pa.array(c, pa.binary()) for c in columns], ["votes", "slots", "features"])
 
 
 def fit(docs: DataFrame, text_col: str = "text", training_rows: int = 4000) -> QualityModel:
@@ -183,11 +190,13 @@ def fit(docs: DataFrame, text_col: str = "text", training_rows: int = 4000) -> Q
     label = {bytes(r.votes): p for r, p in zip(seen, good, strict=True)}
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     sample = texts.filter(draw < training_rows / sum(r.texts for r in seen)).dropDuplicates(["text"]).limit(2 * training_rows)
-    rows = sample.mapInArrow(_training_rows, "votes binary, features binary").collect()
+    rows = sample.mapInArrow(_training_rows, "votes binary, slots binary, features binary").collect()
     if not rows:
         return QualityModel(np.zeros(DIMENSIONS), 0.0)
-    found = np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(len(rows), DIMENSIONS)
-    return train(found.astype(float), np.array([label[bytes(r.votes)] for r in rows]))
+    found = np.zeros((len(rows), DIMENSIONS))
+    for row, r in zip(found, rows, strict=True):
+        row[np.frombuffer(r.slots, np.uint16)] = np.frombuffer(r.features, np.float32)
+    return train(found, np.array([label[bytes(r.votes)] for r in rows]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:

@@ -1,5 +1,7 @@
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from ordermill.llm import quality
 from ordermill.sources.tables import read_table
@@ -25,3 +27,14 @@ def test_odd_texts(spark):
     assert all(got[i].quality > 0.5 for i in range(3, 43)) and all(got[i].quality < 0.5 for i in range(43, 51))
     assert got[51].quality == pytest.approx(got[3].quality)
     assert quality.score_quality(docs.limit(0), quality.fit(docs.limit(0))).count() == 0
+
+
+def test_training_rows_leave_out_zeros():
+    texts = pa.array([words(1, 60), words(2, 5)])
+    (batch,) = quality._training_rows(iter([pa.record_batch([texts], ["text"])]))
+    want = quality.features(texts, quality.measures(texts)[0]).astype(np.float32)
+    assert batch.nbytes < want.nbytes / 4
+    for row, slots, values in zip(want, batch["slots"].to_pylist(), batch["features"].to_pylist(), strict=True):
+        got = np.zeros_like(row)
+        got[np.frombuffer(slots, np.uint16)] = np.frombuffer(values, np.float32)
+        assert (got == row).all()
