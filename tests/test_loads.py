@@ -163,6 +163,23 @@ def test_a_load_scans_the_feed_twice(spark, feed_dir):
     assert counted.value == 2 * len(FEED)
 
 
+def test_a_load_without_dates_scans_the_feed_once(spark, feed_dir):
+    counted = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counted.add(batch.num_rows)
+            yield batch
+
+    lines, store = _lines(spark, feed_dir), inc.LoadStore(fresh_dir(spark, "scan"))
+    newest = inc.plan_runs(lines, "1900-01-01 00:00:00", 1, by_date=False)[0].watermark
+    assert inc.run_loads(spark, lines.mapInArrow(count, SCHEMA), store).first()["watermark"] == newest
+    assert counted.value == len(FEED)
+    # Nothing is above the watermark now, so it stays; nor does an empty feed change it.
+    assert inc.run_loads(spark, lines, store).first()["watermark"] == newest
+    assert inc.run_loads(spark, lines.limit(0), store).first()["watermark"] == newest
+
+
 def test_fields_of_skipped_lines_do_not_travel(spark, feed_dir):
     lines = _lines(spark, feed_dir)
     runs = inc.plan_runs(lines, "2025-09-10 15:00:00", 1, by_date=False)
