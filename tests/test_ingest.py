@@ -9,9 +9,10 @@ import os
 import time
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ordermill.operators import api, cleaning, multisource, uploads
+from ordermill.operators import api, cleaning, fields, multisource, uploads
 from ordermill.operators.fields import field_inventory
 from ordermill.plans import ingest
 from ordermill.sources.http import fetch_pages
@@ -267,6 +268,12 @@ def test_pages_with_repeated_keys_or_null_records_are_split(spark):
     assert multisource.api_rows(records).orderBy("_pos").select("order_id", "amount", "updated_at").first() == ("A1", "8", t)
 
 
+def test_fields_are_counted_before_they_leave_a_batch():
+    batch = pa.record_batch([pa.array(['{"id": 1}'] * 50), pa.array([None, *range(49)], pa.timestamp("us"))], ["record", "seen_at"])
+    (found,) = fields._fields([batch])
+    assert {(r["path"], r["n"], r["records"], r["last_seen"]) for r in found.to_pylist()} == {(p, 50, 50, dt.datetime(1970, 1, 1, 0, 0, 0, 48)) for p in ("$", "$.id")}
+
+
 def test_fields_of_records_with_their_kinds(spark):
     records = [
         ('{"id": "x", "items": [{"sku": "a", "n": 1}, {"sku": null}], "id": 7}', dt.datetime(2025, 5, 1)),
