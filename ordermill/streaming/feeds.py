@@ -33,10 +33,11 @@ LINE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in FEED_COLUMNS]
     + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
 )
-#: A version is judged and its values are parsed once, when its line arrives.
+#: A version is judged and its values are parsed once, when its line arrives. The texts are not needed
+#: after that, and each batch sorts and writes the whole state, so they aren't kept.
 VERSION_SCHEMA = T.StructType(
     [
-        *LINE_SCHEMA.fields,
+        *(f for f in LINE_SCHEMA.fields if f.name in ("order_id", *LINE_KEY)),
         T.StructField("cursor", T.TimestampNTZType()),
         T.StructField("reasons", T.ArrayType(T.StringType())),
         T.StructField("order_date", T.DateType()),
@@ -84,8 +85,9 @@ def _fold_feed_batch(spark: SparkSession, store: FeedStreamStore):
             return
         lines = with_cursor(batch.select(*LINE_SCHEMA.fieldNames()))
         # Only each order's latest line of the batch is judged and can replace the stored version.
-        arrived = validate(dedup_latest(lines)).drop("is_dirty").withColumns({"order_date": order_date(parse_timestamp("created_at")), "money": parse_amount("amount")})
-        latest = dedup_latest(store.versions.read(spark, version).unionByName(arrived))
+        # Its change time is valid, or it would have no cursor.
+        arrived = validate(dedup_latest(lines), timestamps=["created_at"]).withColumns({"order_date": order_date(parse_timestamp("created_at")), "money": parse_amount("amount")})
+        latest = dedup_latest(store.versions.read(spark, version).unionByName(arrived.select(*VERSION_SCHEMA.fieldNames())))
         bad = distinct_lines(
             store.bad_lines.read(spark, version).unionByName(
                 lines.where(F.col("cursor").isNull()).select(*LINE_SCHEMA.fieldNames())

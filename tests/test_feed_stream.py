@@ -23,6 +23,7 @@ def test_versions_are_judged_when_they_arrive(spark):
         "kept": (2, [], Decimal("1000.50")),
         "spoiled": (5, ["amount_negative"], Decimal("-3.00")),
     }
+    assert store.versions.read(spark).columns == ["order_id", "file_name", "line_no", "cursor", "reasons", "order_date", "money"]
     assert versions["kept"]["cursor"] == datetime(2025, 9, 10, 9) and versions["kept"]["order_date"] == date(2025, 9, 10)
     assert [tuple(r) for r in feeds.serving_now(spark, store).collect()] == [(date(2025, 9, 10), 1, Decimal("1000.50"))]
     assert {tuple(r) for r in feeds.reject_counts_now(spark, store).collect()} == {("amount_negative", 1), ("bad_cursor", 1)}
