@@ -1,25 +1,27 @@
 """Finds passages of fifty words or more that several documents hold, exactly or nearly.
 
-A text is read as a sequence of five-word shingles. Under a hash function, a Cartesian tree gives
-for every shingle the widest stretch in which its hash is the smallest. All long passages in that
-stretch around it share this hash as their signature, so one row stands for all of them. Passages
-that are alike agree under most of several hash functions; rows with equal signatures are therefore
-joined where their stretches have a long enough passage in common, and document pairs that agree
-often enough in one place are compared shingle by shingle.
-
-Each signature first links its documents to the first and the last of them only, so a passage quoted
-by a third of all documents takes two links for each, not one for each pair. Places that this leaves
-without a passage are then held against all others with the same signature, by the shingles around
-them, and each is linked to the one that is most alike.
-
-Defined results: null and short texts have no passages. Rows that share an id are one document, and
-repeats within one document don't count. Repeated rows give no further results.
+A text is read as a sequence of five-word shingles. Passages that are alike have most shingles in
+common, so a first pass keeps only the stretches of each text in which enough shingles occur in
+another text too. What is left is a small part of most corpora. Equal stretches are one piece from
+then on, however many documents quote them.
+
+Two passages that are alike also have a run of equal shingles (`equal_run`). In every window of that
+length one shingle has the smallest hash; a Cartesian tree gives the widest stretch in which it does. The
+run reaches far enough to one side of it, so the shingles on each side are the signatures. Pieces with a
+signature are compared, shingle by shingle, with one of them, the hub. Passages that the hub lacks get a
+hub of their own. Pieces with a common signature that nothing has linked by then are compared with each
+other, unless they can't have enough in common. So documents that share a passage are always linked,
+directly or by way of others.
+
+Defined results: null and short texts have no passages. A passage starts and ends with shingles that
+both documents have. Rows that share an id are one document, and repeats within one document don't
+count. Repeated rows give no further results. A document that is linked already may have another passage
+left out, if the hubs have all its shingles, but further apart. The last comparison grows with the square
+of the pieces that have a long phrase in common and yet no passage.
 """
 
 from __future__ import annotations
 
-import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,41 +29,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.components import components
 from ordermill.llm.membership import key_filter, may_contain, repeated_keys
 from ordermill.llm.repeats import sliding_minimum
-from ordermill.llm.words import Rows, mix, shingle_hashes, text_slices, word_hashes
+from ordermill.llm.words import Rows, mix, shingle_hashes, text_bytes, text_slices, word_hashes
 from ordermill.workspace import fresh_dir
 
 SHINGLE_WORDS = 5
-FUNCTIONS = 10
-#: Hash functions that must agree; `missed_odds` tells how seldom they don't.
-AGREEING = 2
 NO_ID = -(2**63)
-#: Rows with the same signature are held against each other in blocks of about so many.
-BLOCK_ROWS = 1000
 
 
-def missed_odds(percent: int) -> float:
-    """The odds that too few functions agree for two passages exactly ``percent`` % alike."""
-    hit = percent / 100
-    return sum(math.comb(FUNCTIONS, k) * hit**k * (1 - hit) ** (FUNCTIONS - k) for k in range(AGREEING))
+def equal_run(shortest: int, percent: int) -> int:
+    """The least length of the longest run of equal shingles in two passages that are ``percent`` % alike.
 
-
-def signatures(shingles: Rows, shortest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each function: places of the shingles that are the smallest of some ``shortest`` neighbours
-    in their row, and the hashes of all shingles. Signatures are these hashes mixed once more, since
-    smallest hashes alone would fill only a small part of a key filter."""
-    n = len(shingles.values)
+    Where one run ends and the next begins, each passage has at least four shingles that the other lacks.
+    """
+    least = -(-2 * percent * shortest // (100 + percent))
+    breaks = lambda common: common * (100 - percent) // percent // (2 * (SHINGLE_WORDS - 1))
+    return min(-(-common // (breaks(common) + 1)) for common in range(least, 8 * least))
+
+
+def missed_odds(percent: int, shortest: int = 46) -> float:
+    """The odds that two passages exactly ``percent`` % alike share no signature: none while they have an equal run
+    longer than a shingle."""
+    return float(equal_run(shortest, percent) <= SHINGLE_WORDS)
+
+
+def shared_stretches(shared: np.ndarray, offsets: np.ndarray, shortest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all stretches that passages may lie in: at least ``shortest`` shingles, of which
+    ``percent`` % are ``shared``, the first and the last included. Overlapping ones are merged."""
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    at = np.arange(len(shared)) + row
+    # Between two rows the sum falls so far that no stretch reaches across.
+    gain = np.full(len(shared) + len(offsets) - 1, -(2**36))
+    gain[at] = 100 * shared - percent
+    total = np.concatenate(([0], np.cumsum(gain)))
+    best_after = np.maximum.accumulate(total[::-1])
+    starts = at[shared]
+    ends = len(total) - 1 - np.searchsorted(best_after, total[starts])
+    ends = starts[np.searchsorted(starts, ends) - 1] + 1
+    long = ends - starts >= shortest
+    depth = np.bincount(starts[long], minlength=len(total)) - np.bincount(ends[long], minlength=len(total))
+    inside = (np.cumsum(depth)[:-1] > 0)[at]
+    first = inside & np.concatenate(([True], ~inside[:-1] | (np.diff(row) > 0)))[: len(inside)]
+    last = inside & np.concatenate((~inside[1:] | (np.diff(row) > 0), [True]))[: len(inside)]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def signatures(shingles: Rows, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the shingles whose hash is the smallest of some ``width`` neighbours in their row, and all hashes."""
+    n, hashes = len(shingles.values), mix(shingles.values)
+    if n < width:
+        return np.empty(0, np.int64), hashes
     row = np.repeat(np.arange(len(shingles.offsets) - 1), np.diff(shingles.offsets))
-    inside = np.flatnonzero(row[: n - shortest + 1] == row[shortest - 1 :]) if n >= shortest else np.empty(0, np.int64)
-    low = np.uint64((1 << 24) - 1)
-    for f in range(FUNCTIONS):
-        hashes = mix(shingles.values + np.uint64(f * 0x9E3779B97F4A7C15 % 2**64))
-        if len(inside):
-            smallest = sliding_minimum((hashes & ~low) | np.arange(n, dtype=np.uint64), shortest)[inside] & low
-            yield np.unique(smallest).astype(np.int64), hashes
-        else:
-            yield np.empty(0, np.int64), hashes
+    inside = np.flatnonzero(row[: n - width + 1] == row[width - 1 :])
+    # Hashes by rank leave room for the place, which decides between equal ones.
+    ranks = np.unique(hashes, return_inverse=True)[1].astype(np.uint64)
+    smallest = sliding_minimum((ranks << np.uint64(32)) | np.arange(n, dtype=np.uint64), width)[inside] & np.uint64(2**32 - 1)
+    return np.unique(smallest).astype(np.int64), hashes
 
 
 def compact_windows(places: np.ndarray, hashes: np.ndarray, row_start: int, row_end: int) -> list[tuple[int, int, int]]:
@@ -77,53 +102,6 @@ def compact_windows(places: np.ndarray, hashes: np.ndarray, row_start: int, row_
     return found
 
 
-def _shingles(texts: pa.Array) -> Rows:
-    return shingle_hashes(word_hashes(texts), SHINGLE_WORDS)
-
-
-def _signatures(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
-    """The signatures of each document, once each."""
-    for batch in batches:
-        for a, b in text_slices(batch["text"]):
-            shingles = _shingles(batch["text"].slice(a, b - a))
-            for places, hashes in signatures(shingles, shortest):
-                row = np.searchsorted(shingles.offsets, places, "right")
-                keys = np.unique(np.stack((row.astype(np.uint64), mix(hashes[places]))), axis=1)[1]
-                yield pa.record_batch([pa.array(keys.view(np.int64))], ["signature"])
-
-
-WINDOW = "document long, version long, function int, signature long, first int, place int, last int"
-
-
-def _windows(batches: Iterator[pa.RecordBatch], shortest: int, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a, b in text_slices(batch["text"]):
-            part = batch.slice(a, b - a)
-            shingles = _shingles(part["text"])
-            for f, (places, hashes) in enumerate(signatures(shingles, shortest)):
-                hit = may_contain(repeated, mix(hashes[places]))
-                rows = np.searchsorted(shingles.offsets, places, "right") - 1
-                cuts = np.searchsorted(rows, np.arange(len(part) + 1))
-                out = []
-                for r in np.unique(rows[hit]).tolist():
-                    start, end = int(shingles.offsets[r]), int(shingles.offsets[r + 1])
-                    out += [(r, x - start, c - start, y - start, c) for x, c, y in compact_windows(places[cuts[r] : cuts[r + 1]], hashes, start, end)]
-                r, first, place, last, c = np.array(out, np.int64).reshape(-1, 5).T
-                keep = may_contain(repeated, mix(hashes[c]))
-                at = pa.array(r[keep])
-                yield pa.record_batch(
-                    [part["document"].take(at), part["version"].take(at), pa.array(np.full(keep.sum(), f, np.int32)), pa.array(mix(hashes[c[keep]]).view(np.int64)), *(pa.array(x[keep], pa.int32()) for x in (first, place, last))],
-                    [x.split()[0] for x in WINDOW.split(", ")],
-                )
-
-
-def _packed(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        part = batch.filter(pa.array(may_contain(wanted, batch["version"].to_numpy().view(np.uint64))))
-        packed = [zlib.compress((x.as_py() or "").encode(), 1) for x in part["text"]]
-        yield pa.record_batch([part["document"], part["version"], pa.array(packed, pa.binary())], ["document", "version", "packed"])
-
-
 def alike_stretches(x: np.ndarray, y: np.ndarray, n: np.ndarray, a: np.ndarray, b: np.ndarray, shortest: int, percent: int) -> Iterator[tuple[int, int, int, int, float]]:
     """The longest stretches that are alike from one run of equal shingles to another, none inside another.
 
@@ -184,99 +162,113 @@ def compare(a: np.ndarray, b: np.ndarray, matches: list[tuple[int, int]], shorte
     return found
 
 
-PASSAGE = "document long, version long, other long, other_version long, first_word long, n_words long, other_first_word long, other_n_words long, similarity double"
 
+def _shingles(texts: pa.Array) -> Rows:
+    return shingle_hashes(word_hashes(texts), SHINGLE_WORDS)
 
-def _verified(batches: Iterator[pa.RecordBatch], shortest: int, percent: int) -> Iterator[pa.RecordBatch]:
-    unpacked = lambda column: list(_shingles(pa.array([zlib.decompress(x) for x in column.to_pylist()], pa.binary())))
-    for whole in batches:
-        for start in range(0, len(whole), 128):
-            batch, rows = whole.slice(start, 128), []
-            for *ids, a, b, m in zip(*(batch[c].to_pylist() for c in ("document", "version", "other", "other_version")), unpacked(batch["packed"]), unpacked(batch["other_packed"]), batch["matches"].to_pylist(), strict=True):
-                for x, n, y, k, likeness in compare(a, b, [(i["place"], i["other_place"]) for i in m], shortest, percent):
-                    rows.append((*ids, x, n + SHINGLE_WORDS - 1, y, k + SHINGLE_WORDS - 1, likeness))
-            kinds = [pa.int64()] * 8 + [pa.float64()]
-            yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], [x.split()[0] for x in PASSAGE.split(", ")])
+
+def _unpacked(column: pa.Array) -> Rows:
+    data = text_bytes(column)
+    return Rows(data.values.view(np.uint64), data.offsets // 8)
 
 
-PLACE = "document long, version long, function int, signature long, place int, open boolean, blocks int, at int, near binary"
+def _counted(values: np.ndarray) -> np.ndarray:
+    """Half of all shingles tell well enough which stretches to keep."""
+    return values & np.uint64(1) == 0
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
-    """The shingles around each place, as far as passages with its signature reach. Twice the shortest
-    passage is enough: a longer one that is alike has a half that is alike too."""
+def _text_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counted shingles of each text, once each."""
     for batch in batches:
-        for start in range(0, len(batch), 128):
-            part, rows = batch.slice(start, 128), []
-            texts = _shingles(pa.array([zlib.decompress(x) for x in part["packed"].to_pylist()], pa.binary()))
-            for document, version, places, shingles in zip(part["document"].to_pylist(), part["version"].to_pylist(), part["places"].to_pylist(), texts, strict=True):
-                short = (shingles >> np.uint64(32)).astype(np.uint32)
-                for x in places:
-                    first = max(x["first"], x["place"] - 2 * shortest)
-                    near = short[first : min(x["last"], x["place"] + 2 * shortest) + 1].tobytes()
-                    rows.append((document, version, x["function"], x["signature"], x["place"], x["open"], x["blocks"], x["place"] - first, near))
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.int32(), pa.binary()]
-            yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], [x.split()[0] for x in PLACE.split(", ")])
-
-
-LINK = "document long, version long, function int, signature long, place int, common int, other long, other_version long, other_place int"
-
-
-def may_share(equal: np.ndarray, shortest: int, percent: int) -> np.ndarray:
-    """For each row of zeros and ones, whether so many of a long enough stretch are ones as in the shorter
-    of two passages that are alike."""
-    percent = 200 * percent // (100 + percent)
-    gain = np.zeros((len(equal), equal.shape[1] + 1), np.float32)
-    np.cumsum(100 * equal - percent, axis=1, out=gain[:, 1:])
-    return (gain[:, shortest:] >= np.minimum.accumulate(gain, axis=1)[:, : gain.shape[1] - shortest]).any(axis=1)
-
-
-def most_alike(near: list[np.ndarray], at: list[int], documents: np.ndarray, left: np.ndarray, right: np.ndarray, shortest: int, percent: int) -> Iterator[tuple[int, int, int]]:
-    """For each row of ``left``, the row of ``right`` with the most shingles in common among those of
-    other documents that share a passage with it; and the number of these shingles."""
-    least = -(-2 * percent * shortest // (100 + percent))
-    values, ids = np.unique(np.concatenate(near), return_inverse=True)
-    in_order = np.split(ids, np.cumsum([len(x) for x in near])[:-1])
-    grid, member = np.full((len(near), max(map(len, near))), len(values)), np.zeros(len(values) + 1, np.float32)
-    for i, x in enumerate(in_order):
-        grid[i, : len(x)] = x
-    row, ids = np.divmod(np.unique(np.repeat(np.arange(len(near)), [len(x) for x in near]) * len(values) + ids), len(values))
-    column, one_row, other_row = np.full(len(values), -1), np.full(len(near), -1), np.full(len(near), -1)
-    other_row[right] = np.arange(len(right))
-    for start in range(0, len(left), 64):
-        part = left[start : start + 64]
-        one_row[:], column[:] = -1, -1
-        one_row[part] = np.arange(len(part))
-        used = np.unique(ids[one_row[row] >= 0])
-        column[used] = np.arange(len(used))
-        held = []
-        for number, n in ((one_row, len(part)), (other_row, len(right))):
-            keep = (number[row] >= 0) & (column[ids] >= 0)
-            held.append(np.zeros((n, len(used)), np.float32))
-            held[-1][number[row[keep]], column[ids[keep]]] = 1
-        common = held[0] @ held[1].T
-        common[documents[part][:, None] == documents[right]] = 0
-        for i, counts in zip(part.tolist(), common, strict=True):
-            enough = np.flatnonzero(counts >= least)
-            member[in_order[i]] = 1
-            enough = enough[may_share(held[1][enough][:, column[in_order[i]]], shortest, percent) | may_share(member[grid[right[enough]]], shortest, percent)]
-            member[in_order[i]] = 0
-            for j in enough[np.argsort(-counts[enough], kind="stable")].tolist():
-                k = int(right[j])
-                if compare(near[i], near[k], [(at[i], at[k])], shortest, percent):
-                    yield i, k, int(counts[j])
-                    break
-
-
-def _linked(rows: pa.Table, shortest: int, percent: int) -> pa.Table:
-    """Links of one block's open places to places of another block."""
-    near = [np.frombuffer(x, np.uint32) for x in rows["near"].to_pylist()]
-    left, right = (np.flatnonzero(rows[c].to_numpy()) for c in ("left", "right"))
-    found = list(most_alike(near, rows["at"].to_pylist(), rows["document"].to_numpy(), left, right, shortest, percent)) if len(left) and len(right) else []
-    i, k, common = np.array(found, np.int64).reshape(-1, 3).T
-    one, other = rows.take(pa.array(i)), rows.take(pa.array(k))
-    columns = [*(one[c] for c in ("document", "version", "function", "signature", "place")), pa.array(common, pa.int32()), *(other[c] for c in ("document", "version", "place"))]
-    return pa.table(columns, [x.split()[0] for x in LINK.split(", ")])
+        for a, b in text_slices(batch["text"]):
+            found = [np.unique(x[_counted(x)]) for x in _shingles(batch["text"].slice(a, b - a))]
+            yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
+
+
+STRETCH = "document long, start int, shingles binary"
+
+
+def _cut(documents: pa.Array, starts: np.ndarray, shingles: Rows, shared: np.ndarray, shortest: int, percent: int) -> pa.RecordBatch:
+    first, last = shared_stretches(shared, shingles.offsets, shortest, percent)
+    row = np.searchsorted(shingles.offsets, first, "right") - 1
+    packed = [shingles.values[a:b].tobytes() for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+    places = starts[row] + first - shingles.offsets[row]
+    return pa.record_batch([documents.take(pa.array(row)), pa.array(places, pa.int32()), pa.array(packed, pa.binary())], [x.split()[0] for x in STRETCH.split(", ")])
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], seen: np.ndarray, shortest: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The stretches of each text that may hold a passage, by the counted shingles."""
+    for batch in batches:
+        for a, b in text_slices(batch["text"]):
+            part = batch.slice(a, b - a)
+            shingles = _shingles(part["text"])
+            yield _cut(part["document"], np.zeros(len(part), np.int64), shingles, ~_counted(shingles.values) | may_contain(seen, shingles.values), shortest, percent)
+
+
+def _stretch_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [np.unique(x) for x in _unpacked(batch["shingles"])]
+        at = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+        yield pa.record_batch([batch["document"].take(at), pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))], ["document", "shingle"])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], seen: np.ndarray, shortest: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The stretches cut once more, by all their shingles."""
+    for batch in batches:
+        shingles = _unpacked(batch["shingles"])
+        yield _cut(batch["document"], batch["start"].to_numpy(), shingles, may_contain(seen, shingles.values), shortest, percent)
+
+
+def sides(hashes: np.ndarray, places: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``n`` shingles that end at each place and of those that start there, and which of them lie in one row."""
+    row = np.searchsorted(offsets, places, "right") - 1
+    starts = np.concatenate((places - n + 1, places))
+    whole = (starts >= np.tile(offsets[row], 2)) & (starts + n <= np.tile(offsets[row + 1], 2))
+    total = np.zeros(len(starts), np.uint64)
+    for j in range(n):
+        total = mix(total + hashes[np.clip(starts + j, 0, len(hashes) - 1)])
+    return total + np.repeat(np.arange(2, dtype=np.uint64), len(places)), whole
+
+
+WINDOW = "piece long, low long, high long, signature long, first int, place int, last int, near binary"
+
+
+def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Signatures of each piece with the stretches around them; one that comes again within ``width`` shingles counts once."""
+    for batch in batches:
+        shingles = _unpacked(batch["shingles"])
+        places, hashes = signatures(shingles, width)
+        row = np.searchsorted(shingles.offsets, places, "right") - 1
+        order = np.lexsort((places, hashes[places], row))
+        again = (np.diff(row[order]) == 0) & (np.diff(hashes[places[order]]) == 0) & (np.diff(places[order]) <= width)
+        places = np.sort(places[order[np.concatenate(([True], ~again))[: len(order)]]])
+        cuts, out = np.searchsorted(places, shingles.offsets), []
+        for r in range(len(batch)):
+            start, end = int(shingles.offsets[r]), int(shingles.offsets[r + 1])
+            out += [(r, x - start, c - start, y - start, c) for x, c, y in compact_windows(places[cuts[r] : cuts[r + 1]], hashes, start, end)]
+        r, first, place, last, c = np.array(out, np.int64).reshape(-1, 5).T
+        if not len(c):
+            continue
+        keys, whole = sides(hashes, c, shingles.offsets, width // 2 + 1)
+        around = c[:, None] + np.arange(1 - width, width)
+        in_row = (around >= shingles.offsets[r][:, None]) & (around < shingles.offsets[r + 1][:, None])
+        near = np.where(in_row, hashes[np.clip(around, 0, len(hashes) - 1)] >> np.uint64(56), 0).astype(np.uint8)
+        near = pa.array([x.tobytes() for x in near], pa.binary()).take(pa.array(np.tile(np.arange(len(c)), 2)[whole]))
+        r, first, place, last = (np.tile(x, 2)[whole] for x in (r, first, place, last))
+        ids = [batch[name].take(pa.array(r)) for name in ("piece", "low", "high")]
+        yield pa.record_batch([*ids, pa.array(keys[whole].view(np.int64)), *(pa.array(x, pa.int32()) for x in (first, place, last)), near], [x.split()[0] for x in WINDOW.split(", ")])
+
+
+PASSAGE = "piece long, other long, first int, n int, other_first int, other_n int, similarity double"
+
+
+def _verified(batches: Iterator[pa.RecordBatch], shortest: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for *ids, a, b, m in zip(batch["piece"].to_pylist(), batch["other"].to_pylist(), _unpacked(batch["shingles"]), _unpacked(batch["other_shingles"]), batch["matches"].to_pylist(), strict=True):
+            rows += [(*ids, *found) for found in compare(a, b, [(i["place"], i["other_place"]) for i in m], shortest, percent)]
+        kinds = [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.float64()]
+        yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], [x.split()[0] for x in PASSAGE.split(", ")])
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -286,67 +278,126 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
-def _open_places(windows: DataFrame, ends: DataFrame, found: DataFrame) -> DataFrame:
-    """Rows of all signatures that still have a place outside the passages found, and whether it is theirs.
-    Up to three rows with the same signature have all been compared by way of the first and the last."""
-    part = lambda document, version, first, n: found.select(F.col(document).alias("document"), F.col(version).alias("version"), F.struct(F.col(first).alias("start"), (F.col(first) + F.col(n) - SHINGLE_WORDS).alias("end")).alias("part"))
-    parts = part("document", "version", "first_word", "n_words").union(part("other", "other_version", "other_first_word", "other_n_words"))
-    parts = parts.groupBy("document", "version").agg(F.collect_set("part").alias("parts"))
-    members = windows.join(ends.filter("rows > 3").select("function", "signature"), ["function", "signature"]).distinct()
-    inside = F.expr("coalesce(exists(parts, p -> place between p.start and p.end), false)")
-    members = _stored(members.join(parts, ["document", "version"], "left").withColumn("open", ~inside).drop("parts"))
-    groups = members.groupBy("function", "signature").agg(F.max("open").alias("any"), F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    return members.join(groups.filter("any").drop("any"), ["function", "signature"])
+def _pieces_of(texts: DataFrame, shortest: int, percent: int) -> DataFrame:
+    """Every stretch that may hold a passage shared with another document: ``document``, ``start``, ``shingles``."""
+    spark = texts.sparkSession
+    counted = texts.select("text").mapInArrow(_text_shingles, "shingle long")
+    seen = key_filter(spark, repeated_keys(counted, "shingle"), "shingle")
+    stretches = _stored(texts.mapInArrow(lambda batches: _stretches(batches, seen.value, shortest, percent), STRETCH))
+    held = stretches.mapInArrow(_stretch_shingles, "document long, shingle long").groupBy("shingle").agg(F.min("document").alias("low"), F.max("document").alias("high"))
+    shared = key_filter(spark, held.filter("low <> high"), "shingle")
+    return stretches.mapInArrow(lambda batches: _pieces(batches, shared.value, shortest, percent), STRETCH)
 
 
-def _links(places: DataFrame, shortest: int, percent: int) -> DataFrame:
-    """One link for each open place that shares a passage with another place of the same signature."""
-    own = F.pmod(F.xxhash64("document"), F.col("blocks")).cast("int")
-    cells = F.expr("explode(array_distinct(concat(transform(sequence(0, blocks - 1), i -> struct(i as a, own as b)), transform(sequence(0, blocks - 1), i -> struct(own as a, i as b)))))")
-    dealt = places.withColumn("own", own).withColumn("cell", cells).withColumn("left", F.expr("open and cell.a = own")).withColumn("right", F.expr("cell.b = own")).filter("left or right")
-    dealt = dealt.select("document", "version", "function", "signature", "place", "at", "near", "left", "right", F.col("cell.a").alias("a"), F.col("cell.b").alias("b"))
-    links = dealt.groupBy("function", "signature", "a", "b").applyInArrow(lambda rows: _linked(rows, shortest, percent), LINK)
-    best = F.max(F.struct("common", "other", "other_version", "other_place")).alias("best")
-    return links.groupBy("document", "version", "function", "signature", "place").agg(best).select("document", "version", "function", "place", "best.*")
+def _candidates(windows: DataFrame, width: int) -> DataFrame:
+    """Pairs of pieces with their common signatures, from rows with another piece's window as ``hub``."""
+    room = F.least(F.col("place") - F.col("first"), F.col("hub.place") - F.col("hub.first")) + F.least(F.col("last") - F.col("place"), F.col("hub.last") - F.col("hub.place")) + 1
+    two_documents = F.least("low", "hub.low") < F.greatest("high", "hub.high")
+    equal = F.expr(f"exists(sequence(1, {width}), i -> substring(near, i, {width}) = substring(hub.near, i, {width}))")
+    match = F.struct("place", F.col("hub.place").alias("other_place"))
+    return windows.filter(F.col("piece") != F.col("hub.piece")).filter(two_documents & (room >= width)).filter(equal).groupBy("piece", F.col("hub.piece").alias("other")).agg(F.collect_set(match).alias("matches"))
 
 
-def _packed_texts(texts: DataFrame, named: DataFrame) -> DataFrame:
-    """The texts of the versions in ``named``, compressed, once each."""
-    wanted = key_filter(texts.sparkSession, named.select("version").distinct(), "version")
-    return texts.mapInArrow(lambda batches: _packed(batches, wanted.value), "document long, version long, packed binary").dropDuplicates(["document", "version"])
+def _compared(pairs: DataFrame, contents: DataFrame, shortest: int, percent: int) -> DataFrame:
+    return _stored(_with_shingles(pairs, contents).mapInArrow(lambda batches: _verified(batches, shortest, percent), PASSAGE))
 
 
-def _passages(texts: DataFrame, pairs: DataFrame, shortest: int, percent: int) -> DataFrame:
-    packed = _packed_texts(texts, pairs.select("version").union(pairs.select("other_version")))
-    others = packed.select(F.col("document").alias("other"), F.col("version").alias("other_version"), F.col("packed").alias("other_packed"))
-    return pairs.join(packed, ["document", "version"]).join(others, ["other", "other_version"]).mapInArrow(lambda batches: _verified(batches, shortest, percent), PASSAGE)
+def _beyond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles each piece has in common with its hub, and those that the hub lacks."""
+    for batch in batches:
+        common, beyond = [], []
+        for a, b in zip(_unpacked(batch["shingles"]), _unpacked(batch["other_shingles"]), strict=True):
+            a = np.unique(a)
+            beyond.append(np.setdiff1d(a, b).view(np.int64))
+            common.append(len(a) - len(beyond[-1]))
+        yield pa.record_batch([batch["piece"], batch["other"], pa.array(common, pa.int32()), pa.array(beyond, pa.list_(pa.int64()))], ["piece", "other", "common", "beyond"])
+
+
+def _with_shingles(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    others = contents.select(F.col("piece").alias("other"), F.col("shingles").alias("other_shingles"))
+    return pairs.join(contents.select("piece", "shingles"), "piece").join(others, "other")
+
+
+def _alike_pieces(contents: DataFrame, shortest: int, percent: int) -> DataFrame:
+    """Passages that pieces share with the hubs of their signatures, and those that these leave out."""
+    width, least = equal_run(shortest, percent), -(-2 * percent * shortest // (100 + percent))
+    windows = _stored(contents.select("piece", "shingles", F.col("low.document").alias("low"), F.col("high.document").alias("high")).mapInArrow(lambda batches: _windows(batches, width), WINDOW))
+    sizes = windows.groupBy("signature").agg(F.min("piece").alias("one"), F.max("piece").alias("other"), F.count(F.lit(1)).alias("rows")).filter("one <> other")
+    windows = _stored(windows.join(sizes.select("signature", "rows"), "signature"))
+    # A piece whose signatures are frequent is like most others: the least edited copy.
+    weights = windows.groupBy("piece").agg(F.sum("rows").alias("weight"))
+    windows = windows.drop("rows").join(weights, "piece")
+    row = F.struct("weight", "piece", "low", "high", "first", "place", "last", "near")
+    grouped = _stored(windows.join(windows.groupBy("signature").agg(F.max(row).alias("hub")), "signature"))
+    found = _compared(_candidates(grouped, width), contents, shortest, percent)
+
+    parts = found.groupBy("piece", "other").agg(F.collect_set(F.struct("first", "n")).alias("parts"))
+    inside = F.expr("coalesce(exists(parts, p -> place >= p.first and place < p.first + p.n), false)")
+    rest = grouped.withColumn("other", F.col("hub.piece")).filter("piece <> other").drop("hub")
+    left = _stored(rest.join(parts, ["piece", "other"], "left").filter(~inside).drop("parts"))
+    rest = rest.join(left.select("signature").distinct(), "signature")
+    beyond = _stored(_with_shingles(rest.select("piece", "other").distinct(), contents).mapInArrow(_beyond, "piece long, other long, common int, beyond array<long>"))
+    # Passages that the hub lacks have shingles that it lacks; one of the pieces with such a shingle is their hub.
+    keys = beyond.select("piece", F.col("other").alias("hub_piece"), F.explode("beyond").alias("shingle"))
+    second = keys.groupBy("hub_piece", "shingle").agg(F.min("piece").alias("other"), F.max("piece").alias("last_piece")).filter("other <> last_piece")
+    linked = keys.join(second, ["hub_piece", "shingle"]).filter("piece <> other").select("piece", "other", "hub_piece").distinct()
+    partner = rest.select("signature", F.col("piece").alias("partner"), row.alias("hub"))
+    by_key = left.withColumnRenamed("other", "hub_piece").join(linked, ["piece", "hub_piece"]).join(partner.withColumnRenamed("partner", "other"), ["signature", "other"])
+    found = found.union(_compared(_candidates(by_key, width), contents, shortest, percent))
+    # Pieces that are alike by now have one class. Others are compared if they can have enough in common:
+    # what the hub has too, unless that is too little, and then a shingle that the hub lacks.
+    classes = components(found.select(F.col("piece").alias("a"), F.col("other").alias("b")))
+    classed = lambda rows, piece, name: rows.join(classes.select(F.col("node").alias(piece), F.col("component").alias(name)), piece, "left").withColumn(name, F.coalesce(name, piece))
+    left = classed(left.withColumnRenamed("other", "hub_piece").join(beyond.select("piece", F.col("other").alias("hub_piece"), "common"), ["piece", "hub_piece"]), "piece", "class")
+    partner = classed(partner, "partner", "partner_class")
+    apart = F.col("class") != F.col("partner_class")
+    one, two = left.filter(F.col("common") >= least).alias("one"), partner.alias("two")
+    by_signature = one.join(two, (F.col("one.signature") == F.col("two.signature")) & apart)
+    few = keys.join(left.filter(F.col("common") < least).select("piece", "hub_piece", "class").distinct(), ["piece", "hub_piece"]).alias("one")
+    others = classed(keys.withColumnRenamed("piece", "partner"), "partner", "partner_class").alias("two")
+    linked = few.join(others, (F.col("one.hub_piece") == F.col("two.hub_piece")) & (F.col("one.shingle") == F.col("two.shingle")) & apart).select("piece", "partner", "one.hub_piece").distinct()
+    by_key = left.join(linked, ["piece", "hub_piece"]).join(partner.drop("partner_class"), ["signature", "partner"])
+    columns = ["piece", "low", "high", "first", "place", "last", "near", "hub"]
+    rest_pairs = _candidates(by_signature.select(columns).union(by_key.select(columns)), width)
+    return found.union(_compared(rest_pairs, contents, shortest, percent))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50, percent: int = 80) -> DataFrame:
-    """One row for each passage that a document shares with the first or last document that has it, or
-    else with the one most alike: ``doc_id``, ``other_id``, both places (first word, words) and the Jaccard similarity."""
-    spark, shortest = docs.sparkSession, min_words - SHINGLE_WORDS + 1
-    texts = docs.select(F.coalesce(F.col(id_col), F.lit(NO_ID)).cast("long").alias("document"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
-    signed = texts.select("text").mapInArrow(lambda batches: _signatures(batches, shortest), "signature long")
-    repeated = key_filter(spark, repeated_keys(signed, "signature"), "signature")
-    windows = _stored(texts.mapInArrow(lambda batches: _windows(batches, shortest, repeated.value), WINDOW))
-    row = F.struct("document", "version", "first", "place", "last")
-    ends = _stored(windows.groupBy("function", "signature").agg(F.min(row).alias("low"), F.max(row).alias("high"), F.count(F.lit(1)).alias("rows")).filter("low.document <> high.document"))
-    hubs = ends.select("function", "signature", F.explode(F.array("low", "high")).alias("hub"))
-    common = F.least(F.col("place") - F.col("first"), F.col("hub.place") - F.col("hub.first")) + F.least(F.col("last") - F.col("place"), F.col("hub.last") - F.col("hub.place")) + 1
-    joined = windows.join(hubs, ["function", "signature"]).filter(F.col("document") != F.col("hub.document")).filter(common >= 2 * percent * shortest // (100 + percent))
-    match = F.struct("place", F.col("hub.place").alias("other_place"), "function")
-    pairs = _stored(
-        joined.groupBy("document", "version", F.col("hub.document").alias("other"), F.col("hub.version").alias("other_version"))
-        .agg(F.collect_set(match).alias("matches"))
-        .filter(F.size(F.array_distinct("matches.function")) >= AGREEING)
-    )
-    found = _passages(texts, pairs, shortest, percent).checkpoint()
-    left = _stored(_open_places(windows, ends, found))
-    held = left.groupBy("document", "version").agg(F.collect_list(F.struct("function", "signature", "first", "place", "last", "open", "blocks")).alias("places"))
-    places = held.join(_packed_texts(texts, left), ["document", "version"]).mapInArrow(lambda batches: _surroundings(batches, shortest), PLACE)
-    match = F.struct("place", "other_place", "function")
-    further = _links(places, shortest, percent).groupBy("document", "version", "other", "other_version").agg(F.collect_set(match).alias("matches")).checkpoint()
-    found = found.union(_passages(texts, further, shortest, percent))
+    """Passages that documents share: ``doc_id``, ``other_id``, both places (first word, words), the Jaccard
+    similarity, and ``class_id``, the smallest id among all documents linked by passages.
+
+    Equal passages are each given with one document that has them. Every document with a passage is in
+    the rows, and any two that share one have the same class.
+    """
+    shortest = min_words - SHINGLE_WORDS + 1
+    texts = docs.select(F.coalesce(F.col(id_col), F.lit(NO_ID)).cast("long").alias("document"), F.col(text_col).alias("text"))
+    pieces = _stored(_pieces_of(texts, shortest, percent).withColumn("piece", F.xxhash64("shingles")))
+    place = F.struct("document", "start")
+    contents = _stored(pieces.groupBy("piece").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.first("shingles").alias("shingles")))
+    ends = contents.select("piece", "low", "high", (F.length("shingles") / 8).cast("int").alias("n"))
+
+    other = F.when(F.col("document") != F.col("low.document"), F.col("low")).when((F.col("start") != F.col("low.start")) & (F.col("document") != F.col("high.document")), F.col("high"))
+    copies = pieces.select("piece", "document", "start").join(ends, "piece").withColumn("to", other).filter("to is not null")
+    copies = copies.select(place.alias("one"), "to", F.lit(0).alias("first"), "n", F.lit(0).alias("other_first"), F.col("n").alias("other_n"), F.lit(1.0).alias("similarity"))
+
+    found = _alike_pieces(contents, shortest, percent)
+    others = ends.select(F.col("piece").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    alike = found.join(ends.drop("n"), "piece").join(others, "other")
+    one = F.when((F.col("low.document") == F.col("other_low.document")) & (F.col("high.document") != F.col("other_low.document")), F.col("high")).otherwise(F.col("low"))
+    to = F.when(one["document"] == F.col("other_low.document"), F.col("other_high")).otherwise(F.col("other_low"))
+    alike = alike.select(one.alias("one"), to.alias("to"), "first", "n", "other_first", "other_n", "similarity")
+
     own_id = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
-    return found.select(own_id("document").alias("doc_id"), own_id("other").alias("other_id"), *[x.split()[0] for x in PASSAGE.split(", ")[4:]]).distinct()
+    words = lambda c: (F.col(c) + SHINGLE_WORDS - 1).cast("long")
+    found = _stored(copies.union(alike).distinct())
+    classes = components(found.select(F.col("one.document").alias("a"), F.col("to.document").alias("b")))
+    return found.join(classes, F.col("one.document") == F.col("node")).select(
+        own_id("one.document").alias("doc_id"),
+        own_id("to.document").alias("other_id"),
+        (F.col("one.start") + F.col("first")).cast("long").alias("first_word"),
+        words("n").alias("n_words"),
+        (F.col("to.start") + F.col("other_first")).cast("long").alias("other_first_word"),
+        words("other_n").alias("other_n_words"),
+        "similarity",
+        own_id("component").alias("class_id"),
+    )

@@ -70,3 +70,25 @@ def test_family_of_edited_passages_is_found_whole(spark):
 
 def test_passages_at_the_threshold_are_hardly_ever_missed():
     assert passages.missed_odds(80) < 1e-5
+
+
+def test_documents_linked_by_way_of_others_have_one_class(spark):
+    """Each text shares 54 words with the next one, and fewer than fifty with all others."""
+    long = words(400, 140).split()
+    texts = [" ".join(long[6 * i : 6 * i + 60]) for i in range(12)] + [words(401, 70)] * 2 + [words(402, 70)]
+    classes = {}
+    for r in passages.repeated_passages(frame(spark, texts)).collect():
+        for i in (r.doc_id, r.other_id):
+            classes.setdefault(i, set()).add(r.class_id)
+    assert classes == {**{i: {0} for i in range(12)}, 12: {12}, 13: {12}}
+
+
+def test_shared_stretches_start_and_end_with_shared_shingles_of_one_row():
+    shared = np.ones(200, bool)
+    shared[[0, 1, 60, 61, 62, 99, 100, 101]] = False
+    first, last = passages.shared_stretches(shared, np.array([0, 100, 140, 200]), 46, 80)
+    assert list(zip(first.tolist(), last.tolist(), strict=True)) == [(2, 99), (140, 200)]
+
+
+def test_alike_passages_have_a_long_equal_run():
+    assert passages.equal_run(46, 80) == 21
