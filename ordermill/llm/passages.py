@@ -36,6 +36,7 @@ from ordermill.llm.words import Rows, mix, shingle_hashes, text_bytes, text_slic
 from ordermill.workspace import fresh_dir
 
 SHINGLE_WORDS = 5
+COUNTED = 4
 NO_ID = -(2**63)
 
 
@@ -57,12 +58,34 @@ def missed_odds(percent: int, shortest: int = 46) -> float:
 
 def shared_stretches(shared: np.ndarray, offsets: np.ndarray, shortest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of all stretches that passages may lie in: at least ``shortest`` shingles, of which
-    ``percent`` % are ``shared``, the first and the last included. Overlapping ones are merged."""
+    ``percent`` % are ``shared``, the first and the last included. Overlapping ones are merged.
+
+    Wherever a passage lacks shingles, the other one has at least four that this one lacks. They count too.
+    """
+    gain = 100 * shared - percent
+    gain[1:][shared[:-1] & ~shared[1:]] -= percent * (SHINGLE_WORDS - 1)
+    return _gainful(gain, shared, offsets, shortest)
+
+
+def possible_stretches(missing: np.ndarray, offsets: np.ndarray, shortest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same if only some shingles are known, those ``missing`` in all other texts.
+
+    Where a passage lacks a shingle, the two passages differ in at least four shingles on each side, and in all shingles
+    between two missing ones unless they differ in two places. So each missing shingle stands for up to five.
+    """
+    places = np.flatnonzero(missing)
+    gain = np.full(len(missing), 100 - percent)
+    gain[places] -= percent * np.minimum(np.diff(places, prepend=-SHINGLE_WORDS), SHINGLE_WORDS)
+    return _gainful(gain, ~missing, offsets, shortest)
+
+
+def _gainful(gains: np.ndarray, shared: np.ndarray, offsets: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the stretches that begin and end with ``shared`` shingles and lose nothing in sum."""
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     at = np.arange(len(shared)) + row
     # Between two rows the sum falls so far that no stretch reaches across.
     gain = np.full(len(shared) + len(offsets) - 1, -(2**36))
-    gain[at] = 100 * shared - percent
+    gain[at] = gains
     total = np.concatenate(([0], np.cumsum(gain)))
     best_after = np.maximum.accumulate(total[::-1])
     starts = at[shared]
@@ -173,8 +196,8 @@ def _unpacked(column: pa.Array) -> Rows:
 
 
 def _counted(values: np.ndarray) -> np.ndarray:
-    """Half of all shingles tell well enough which stretches to keep."""
-    return values & np.uint64(1) == 0
+    """One shingle in ``COUNTED`` tells well enough which stretches to keep."""
+    return values & np.uint64(COUNTED - 1) == 0
 
 
 def _text_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +211,7 @@ def _text_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 STRETCH = "document long, start int, shingles binary"
 
 
-def _cut(documents: pa.Array, starts: np.ndarray, shingles: Rows, shared: np.ndarray, shortest: int, percent: int) -> pa.RecordBatch:
-    first, last = shared_stretches(shared, shingles.offsets, shortest, percent)
+def _cut(documents: pa.Array, starts: np.ndarray, shingles: Rows, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
     row = np.searchsorted(shingles.offsets, first, "right") - 1
     packed = [shingles.values[a:b].tobytes() for a, b in zip(first.tolist(), last.tolist(), strict=True)]
     places = starts[row] + first - shingles.offsets[row]
@@ -202,7 +224,9 @@ def _stretches(batches: Iterator[pa.RecordBatch], seen: np.ndarray, shortest: in
         for a, b in text_slices(batch["text"]):
             part = batch.slice(a, b - a)
             shingles = _shingles(part["text"])
-            yield _cut(part["document"], np.zeros(len(part), np.int64), shingles, ~_counted(shingles.values) | may_contain(seen, shingles.values), shortest, percent)
+            missing = _counted(shingles.values)
+            missing[missing] = ~may_contain(seen, shingles.values[missing])
+            yield _cut(part["document"], np.zeros(len(part), np.int64), shingles, *possible_stretches(missing, shingles.offsets, shortest, percent))
 
 
 def _stretch_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +240,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], seen: np.ndarray, shortest: int,
     """The stretches cut once more, by all their shingles."""
     for batch in batches:
         shingles = _unpacked(batch["shingles"])
-        yield _cut(batch["document"], batch["start"].to_numpy(), shingles, may_contain(seen, shingles.values), shortest, percent)
+        yield _cut(batch["document"], batch["start"].to_numpy(), shingles, *shared_stretches(may_contain(seen, shingles.values), shingles.offsets, shortest, percent))
 
 
 def sides(hashes: np.ndarray, places: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -230,18 +254,34 @@ def sides(hashes: np.ndarray, places: np.ndarray, offsets: np.ndarray, n: int) -
     return total + np.repeat(np.arange(2, dtype=np.uint64), len(places)), whole
 
 
+def _signed_places(shingles: Rows, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the signatures, in order, and all hashes. One that comes again within ``width`` shingles counts once."""
+    places, hashes = signatures(shingles, width)
+    row = np.searchsorted(shingles.offsets, places, "right") - 1
+    order = np.lexsort((places, hashes[places], row))
+    again = (np.diff(row[order]) == 0) & (np.diff(hashes[places[order]]) == 0) & (np.diff(places[order]) <= width)
+    return np.sort(places[order[np.concatenate(([True], ~again))[: len(order)]]]), hashes
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The signatures of each piece, once each."""
+    for batch in batches:
+        shingles = _unpacked(batch["shingles"])
+        places, hashes = _signed_places(shingles, width)
+        keys, whole = sides(hashes, places, shingles.offsets, width // 2 + 1)
+        row = np.tile(np.searchsorted(shingles.offsets, places, "right") - 1, 2)[whole]
+        found = np.unique(np.stack((row.astype(np.uint64), keys[whole])), axis=1)[1]
+        yield pa.record_batch([pa.array(found.view(np.int64))], ["signature"])
+
+
 WINDOW = "piece long, low long, high long, signature long, first int, place int, last int, near binary"
 
 
-def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Signatures of each piece with the stretches around them; one that comes again within ``width`` shingles counts once."""
+def _windows(batches: Iterator[pa.RecordBatch], width: int, seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Signatures that other pieces may have too, with the stretches around them."""
     for batch in batches:
         shingles = _unpacked(batch["shingles"])
-        places, hashes = signatures(shingles, width)
-        row = np.searchsorted(shingles.offsets, places, "right") - 1
-        order = np.lexsort((places, hashes[places], row))
-        again = (np.diff(row[order]) == 0) & (np.diff(hashes[places[order]]) == 0) & (np.diff(places[order]) <= width)
-        places = np.sort(places[order[np.concatenate(([True], ~again))[: len(order)]]])
+        places, hashes = _signed_places(shingles, width)
         cuts, out = np.searchsorted(places, shingles.offsets), []
         for r in range(len(batch)):
             start, end = int(shingles.offsets[r]), int(shingles.offsets[r + 1])
@@ -249,14 +289,15 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         r, first, place, last, c = np.array(out, np.int64).reshape(-1, 5).T
         if not len(c):
             continue
-        keys, whole = sides(hashes, c, shingles.offsets, width // 2 + 1)
+        keys, kept = sides(hashes, c, shingles.offsets, width // 2 + 1)
+        kept &= may_contain(seen, keys)
         around = c[:, None] + np.arange(1 - width, width)
         in_row = (around >= shingles.offsets[r][:, None]) & (around < shingles.offsets[r + 1][:, None])
         near = np.where(in_row, hashes[np.clip(around, 0, len(hashes) - 1)] >> np.uint64(56), 0).astype(np.uint8)
-        near = pa.array([x.tobytes() for x in near], pa.binary()).take(pa.array(np.tile(np.arange(len(c)), 2)[whole]))
-        r, first, place, last = (np.tile(x, 2)[whole] for x in (r, first, place, last))
+        near = pa.array([x.tobytes() for x in near], pa.binary()).take(pa.array(np.tile(np.arange(len(c)), 2)[kept]))
+        r, first, place, last = (np.tile(x, 2)[kept] for x in (r, first, place, last))
         ids = [batch[name].take(pa.array(r)) for name in ("piece", "low", "high")]
-        yield pa.record_batch([*ids, pa.array(keys[whole].view(np.int64)), *(pa.array(x, pa.int32()) for x in (first, place, last)), near], [x.split()[0] for x in WINDOW.split(", ")])
+        yield pa.record_batch([*ids, pa.array(keys[kept].view(np.int64)), *(pa.array(x, pa.int32()) for x in (first, place, last)), near], [x.split()[0] for x in WINDOW.split(", ")])
 
 
 PASSAGE = "piece long, other long, first int, n int, other_first int, other_n int, similarity double"
@@ -271,31 +312,48 @@ def _verified(batches: Iterator[pa.RecordBatch], shortest: int, percent: int) ->
         yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], [x.split()[0] for x in PASSAGE.split(", ")])
 
 
-def _stored(rows: DataFrame) -> DataFrame:
+def _stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Rows written once and read back. As Parquet, rows of small numbers take a fraction of the room of a checkpoint."""
-    folder = f"{fresh_dir(rows.sparkSession, 'passages')}/rows"
+    folder = folder or _new_folder(rows)
     rows.write.parquet(folder)
     return rows.sparkSession.read.parquet(folder)
 
 
-def _pieces_of(texts: DataFrame, shortest: int, percent: int) -> DataFrame:
-    """Every stretch that may hold a passage shared with another document: ``document``, ``start``, ``shingles``."""
+def _new_folder(rows: DataFrame) -> str:
+    return f"{fresh_dir(rows.sparkSession, 'passages')}/rows"
+
+
+def _emptied(rows: DataFrame, folder: str) -> None:
+    """Gives back the room of stored rows that nothing reads any more."""
+    rows.sparkSession.range(0).write.mode("overwrite").parquet(folder)
+
+
+def _pieces_of(texts: DataFrame, shortest: int, percent: int, folder: str) -> DataFrame:
+    """Every stretch that may hold a passage shared with another document: ``document``, ``start``, ``shingles``.
+
+    They are cut from longer stretches in ``folder`` whenever they are read.
+    """
     spark = texts.sparkSession
     counted = texts.select("text").mapInArrow(_text_shingles, "shingle long")
     seen = key_filter(spark, repeated_keys(counted, "shingle"), "shingle")
-    stretches = _stored(texts.mapInArrow(lambda batches: _stretches(batches, seen.value, shortest, percent), STRETCH))
+    stretches = _stored(texts.mapInArrow(lambda batches: _stretches(batches, seen.value, shortest, percent), STRETCH), folder)
     held = stretches.mapInArrow(_stretch_shingles, "document long, shingle long").groupBy("shingle").agg(F.min("document").alias("low"), F.max("document").alias("high"))
     shared = key_filter(spark, held.filter("low <> high"), "shingle")
     return stretches.mapInArrow(lambda batches: _pieces(batches, shared.value, shortest, percent), STRETCH)
 
 
-def _candidates(windows: DataFrame, width: int) -> DataFrame:
-    """Pairs of pieces with their common signatures, from rows with another piece's window as ``hub``."""
+def _fitting(windows: DataFrame, width: int) -> DataFrame:
+    """Rows with another piece's window as ``hub``: which piece that is, where, and whether a run of ``width`` equal shingles is there."""
     room = F.least(F.col("place") - F.col("first"), F.col("hub.place") - F.col("hub.first")) + F.least(F.col("last") - F.col("place"), F.col("hub.last") - F.col("hub.place")) + 1
     two_documents = F.least("low", "hub.low") < F.greatest("high", "hub.high")
     equal = F.expr(f"exists(sequence(1, {width}), i -> substring(near, i, {width}) = substring(hub.near, i, {width}))")
-    match = F.struct("place", F.col("hub.place").alias("other_place"))
-    return windows.filter(F.col("piece") != F.col("hub.piece")).filter(two_documents & (room >= width)).filter(equal).groupBy("piece", F.col("hub.piece").alias("other")).agg(F.collect_set(match).alias("matches"))
+    named = windows.filter(F.col("piece") != F.col("hub.piece")).withColumn("fits", two_documents & (room >= width) & equal)
+    return named.withColumn("other", F.col("hub.piece")).withColumn("other_place", F.col("hub.place")).drop("hub")
+
+
+def _candidates(windows: DataFrame) -> DataFrame:
+    """Pairs of pieces with the places of their equal runs."""
+    return windows.filter("fits").groupBy("piece", "other").agg(F.collect_set(F.struct("place", "other_place")).alias("matches"))
 
 
 def _compared(pairs: DataFrame, contents: DataFrame, shortest: int, percent: int) -> DataFrame:
@@ -310,7 +368,7 @@ def _beyond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a = np.unique(a)
             beyond.append(np.setdiff1d(a, b).view(np.int64))
             common.append(len(a) - len(beyond[-1]))
-        yield pa.record_batch([batch["piece"], batch["other"], pa.array(common, pa.int32()), pa.array(beyond, pa.list_(pa.int64()))], ["piece", "other", "common", "beyond"])
+        yield pa.record_batch([batch["piece"], batch["other"], pa.array(common, pa.int32()), pa.array(beyond, pa.list_(pa.int64()))], ["piece", "hub_piece", "common", "beyond"])
 
 
 def _with_shingles(pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -320,45 +378,49 @@ def _with_shingles(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 
 def _alike_pieces(contents: DataFrame, shortest: int, percent: int) -> DataFrame:
     """Passages that pieces share with the hubs of their signatures, and those that these leave out."""
-    width, least = equal_run(shortest, percent), -(-2 * percent * shortest // (100 + percent))
-    windows = _stored(contents.select("piece", "shingles", F.col("low.document").alias("low"), F.col("high.document").alias("high")).mapInArrow(lambda batches: _windows(batches, width), WINDOW))
-    sizes = windows.groupBy("signature").agg(F.min("piece").alias("one"), F.max("piece").alias("other"), F.count(F.lit(1)).alias("rows")).filter("one <> other")
-    windows = _stored(windows.join(sizes.select("signature", "rows"), "signature"))
+    spark, width = contents.sparkSession, equal_run(shortest, percent)
+    signed = contents.select("shingles").mapInArrow(lambda batches: _signatures(batches, width), "signature long")
+    seen = key_filter(spark, repeated_keys(signed, "signature"), "signature")
+    pieces = contents.select("piece", "shingles", F.col("low.document").alias("low"), F.col("high.document").alias("high"))
+    windows = _stored(pieces.mapInArrow(lambda batches: _windows(batches, width, seen.value), WINDOW))
     # A piece whose signatures are frequent is like most others: the least edited copy.
-    weights = windows.groupBy("piece").agg(F.sum("rows").alias("weight"))
-    windows = windows.drop("rows").join(weights, "piece")
+    sizes = windows.groupBy("signature").agg(F.count(F.lit(1)).alias("rows"))
+    weights = windows.select("piece", "signature").join(sizes, "signature").groupBy("piece").agg(F.sum("rows").alias("weight"))
+    windows = windows.join(weights, "piece")
     row = F.struct("weight", "piece", "low", "high", "first", "place", "last", "near")
-    grouped = _stored(windows.join(windows.groupBy("signature").agg(F.max(row).alias("hub")), "signature"))
-    found = _compared(_candidates(grouped, width), contents, shortest, percent)
+    grouped = _stored(_fitting(windows.join(windows.groupBy("signature").agg(F.max(row).alias("hub")), "signature"), width))
+    found = _compared(_candidates(grouped), contents, shortest, percent)
 
     parts = found.groupBy("piece", "other").agg(F.collect_set(F.struct("first", "n")).alias("parts"))
     inside = F.expr("coalesce(exists(parts, p -> place >= p.first and place < p.first + p.n), false)")
-    rest = grouped.withColumn("other", F.col("hub.piece")).filter("piece <> other").drop("hub")
-    left = _stored(rest.join(parts, ["piece", "other"], "left").filter(~inside).drop("parts"))
-    rest = rest.join(left.select("signature").distinct(), "signature")
-    beyond = _stored(_with_shingles(rest.select("piece", "other").distinct(), contents).mapInArrow(_beyond, "piece long, other long, common int, beyond array<long>"))
+    rest = grouped.join(parts, ["piece", "other"], "left").withColumn("left", ~inside).drop("parts", "fits", "other_place").withColumnRenamed("other", "hub_piece")
+    rest = _stored(rest.join(rest.filter("left").select("signature").distinct(), "signature"))
+    pairs = rest.select("piece", F.col("hub_piece").alias("other")).distinct()
+    beyond = _stored(_with_shingles(pairs, contents).mapInArrow(_beyond, "piece long, hub_piece long, common int, beyond array<long>"))
     # Passages that the hub lacks have shingles that it lacks; one of the pieces with such a shingle is their hub.
-    keys = beyond.select("piece", F.col("other").alias("hub_piece"), F.explode("beyond").alias("shingle"))
-    second = keys.groupBy("hub_piece", "shingle").agg(F.min("piece").alias("other"), F.max("piece").alias("last_piece")).filter("other <> last_piece")
-    linked = keys.join(second, ["hub_piece", "shingle"]).filter("piece <> other").select("piece", "other", "hub_piece").distinct()
-    partner = rest.select("signature", F.col("piece").alias("partner"), row.alias("hub"))
-    by_key = left.withColumnRenamed("other", "hub_piece").join(linked, ["piece", "hub_piece"]).join(partner.withColumnRenamed("partner", "other"), ["signature", "other"])
-    found = found.union(_compared(_candidates(by_key, width), contents, shortest, percent))
+    keys = beyond.select("piece", "hub_piece", F.explode("beyond").alias("shingle"))
+    second = keys.groupBy("hub_piece", "shingle").agg(F.min("piece").alias("partner"), F.max("piece").alias("last_piece")).filter("partner <> last_piece")
+    linked = keys.join(second, ["hub_piece", "shingle"]).filter("piece <> partner").select("piece", "partner", "hub_piece").distinct()
+    partners = rest.select("signature", F.col("piece").alias("partner"), row.alias("hub"))
+    by_key = rest.filter("left").join(linked, ["piece", "hub_piece"]).join(partners, ["signature", "partner"])
+    found = found.union(_compared(_candidates(_fitting(by_key, width)), contents, shortest, percent))
     # Pieces that are alike by now have one class. Others are compared if they can have enough in common:
     # what the hub has too, unless that is too little, and then a shingle that the hub lacks.
+    def classed(rows: DataFrame, piece: str, name: str) -> DataFrame:
+        named = classes.select(F.col("node").alias(piece), F.col("component").alias(name))
+        return rows.join(named, piece, "left").withColumn(name, F.coalesce(name, piece))
+
     classes = components(found.select(F.col("piece").alias("a"), F.col("other").alias("b")))
-    classed = lambda rows, piece, name: rows.join(classes.select(F.col("node").alias(piece), F.col("component").alias(name)), piece, "left").withColumn(name, F.coalesce(name, piece))
-    left = classed(left.withColumnRenamed("other", "hub_piece").join(beyond.select("piece", F.col("other").alias("hub_piece"), "common"), ["piece", "hub_piece"]), "piece", "class")
-    partner = classed(partner, "partner", "partner_class")
     apart = F.col("class") != F.col("partner_class")
-    one, two = left.filter(F.col("common") >= least).alias("one"), partner.alias("two")
-    by_signature = one.join(two, (F.col("one.signature") == F.col("two.signature")) & apart)
-    few = keys.join(left.filter(F.col("common") < least).select("piece", "hub_piece", "class").distinct(), ["piece", "hub_piece"]).alias("one")
-    others = classed(keys.withColumnRenamed("piece", "partner"), "partner", "partner_class").alias("two")
-    linked = few.join(others, (F.col("one.hub_piece") == F.col("two.hub_piece")) & (F.col("one.shingle") == F.col("two.shingle")) & apart).select("piece", "partner", "one.hub_piece").distinct()
-    by_key = left.join(linked, ["piece", "hub_piece"]).join(partner.drop("partner_class"), ["signature", "partner"])
+    least = -(-2 * percent * shortest // (100 + percent))
+    left = classed(rest.filter("left").join(beyond.select("piece", "hub_piece", "common"), ["piece", "hub_piece"]), "piece", "class")
+    by_signature = left.filter(F.col("common") >= least).join(classed(partners, "partner", "partner_class"), "signature").filter(apart)
+    few = keys.join(left.filter(F.col("common") < least).select("piece", "hub_piece", "class").distinct(), ["piece", "hub_piece"])
+    others = classed(keys.withColumnRenamed("piece", "partner"), "partner", "partner_class")
+    linked = few.join(others, ["hub_piece", "shingle"]).filter(apart).select("piece", "partner", "hub_piece").distinct()
+    by_key = left.join(linked, ["piece", "hub_piece"]).join(partners, ["signature", "partner"])
     columns = ["piece", "low", "high", "first", "place", "last", "near", "hub"]
-    rest_pairs = _candidates(by_signature.select(columns).union(by_key.select(columns)), width)
+    rest_pairs = _candidates(_fitting(by_signature.select(columns).union(by_key.select(columns)), width))
     return found.union(_compared(rest_pairs, contents, shortest, percent))
 
 
@@ -371,13 +433,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     shortest = min_words - SHINGLE_WORDS + 1
     texts = docs.select(F.coalesce(F.col(id_col), F.lit(NO_ID)).cast("long").alias("document"), F.col(text_col).alias("text"))
-    pieces = _stored(_pieces_of(texts, shortest, percent).withColumn("piece", F.xxhash64("shingles")))
+    folder = _new_folder(texts)
+    pieces = _pieces_of(texts, shortest, percent, folder).withColumn("piece", F.xxhash64("shingles"))
     place = F.struct("document", "start")
     contents = _stored(pieces.groupBy("piece").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.first("shingles").alias("shingles")))
+    pieces = _stored(pieces.select("piece", "document", "start"))
+    _emptied(texts, folder)
     ends = contents.select("piece", "low", "high", (F.length("shingles") / 8).cast("int").alias("n"))
 
     other = F.when(F.col("document") != F.col("low.document"), F.col("low")).when((F.col("start") != F.col("low.start")) & (F.col("document") != F.col("high.document")), F.col("high"))
-    copies = pieces.select("piece", "document", "start").join(ends, "piece").withColumn("to", other).filter("to is not null")
+    copies = pieces.join(ends, "piece").withColumn("to", other).filter("to is not null")
     copies = copies.select(place.alias("one"), "to", F.lit(0).alias("first"), "n", F.lit(0).alias("other_first"), F.col("n").alias("other_n"), F.lit(1.0).alias("similarity"))
 
     found = _alike_pieces(contents, shortest, percent)

@@ -92,3 +92,21 @@ def test_shared_stretches_start_and_end_with_shared_shingles_of_one_row():
 
 def test_alike_passages_have_a_long_equal_run():
     assert passages.equal_run(46, 80) == 21
+
+
+def test_stretches_with_too_many_breaks_are_left_out():
+    """A break costs shingles in both texts, so runs of twenty can't make a passage; runs of forty can."""
+    for run, kept in ((20, []), (40, [(0, 175)])):
+        shared = np.tile(np.arange(run + 5) < run, 4)[: 4 * run + 15]
+        first, last = passages.shared_stretches(shared, np.array([0, len(shared)]), 46, 80)
+        assert list(zip(first.tolist(), last.tolist(), strict=True)) == kept
+
+
+def test_a_quarter_of_the_shingles_tells_which_stretches_to_keep():
+    values = np.random.default_rng(7).integers(0, 2**63, 4000).astype(np.uint64)
+    counted = passages._counted(values)
+    assert counted.mean() < 0.3
+    alone = np.ones(4000, bool)
+    alone[1000:1100] = False
+    first, last = passages.possible_stretches(counted & alone, np.array([0, 4000]), 46, 80)
+    assert len(first) == 1 and 900 < first[0] <= 1000 and 1100 <= last[0] < 1200
