@@ -58,13 +58,8 @@ def missed_odds(percent: int, shortest: int = 46) -> float:
 
 def shared_stretches(shared: np.ndarray, offsets: np.ndarray, shortest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of all stretches that passages may lie in: at least ``shortest`` shingles, of which
-    ``percent`` % are ``shared``, the first and the last included. Overlapping ones are merged.
-
-    Wherever a passage lacks shingles, the other one has at least four that this one lacks. They count too.
-    """
-    gain = 100 * shared - percent
-    gain[1:][shared[:-1] & ~shared[1:]] -= percent * (SHINGLE_WORDS - 1)
-    return _gainful(gain, shared, offsets, shortest)
+    ``percent`` % are ``shared``, the first and the last included. Overlapping ones are merged."""
+    return _gainful(100 * shared - percent, shared, offsets, shortest)
 
 
 def possible_stretches(missing: np.ndarray, offsets: np.ndarray, shortest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:

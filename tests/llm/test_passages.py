@@ -98,7 +98,7 @@ def test_stretches_with_too_many_breaks_are_left_out():
     """A break costs shingles in both texts, so runs of twenty can't make a passage; runs of forty can."""
     for run, kept in ((20, []), (40, [(0, 175)])):
         shared = np.tile(np.arange(run + 5) < run, 4)[: 4 * run + 15]
-        first, last = passages.shared_stretches(shared, np.array([0, len(shared)]), 46, 80)
+        first, last = passages.possible_stretches(~shared, np.array([0, len(shared)]), 46, 80)
         assert list(zip(first.tolist(), last.tolist(), strict=True)) == kept
 
 
@@ -110,3 +110,13 @@ def test_a_quarter_of_the_shingles_tells_which_stretches_to_keep():
     alone[1000:1100] = False
     first, last = passages.possible_stretches(counted & alone, np.array([0, 4000]), 46, 80)
     assert len(first) == 1 and 900 < first[0] <= 1000 and 1100 <= last[0] < 1200
+
+
+def test_a_difference_with_a_shingle_from_elsewhere_counts_once():
+    """Three differences of nine shingles each, with one in the middle that some other text has."""
+    shared = np.ones(180, bool)
+    for a in (40, 90, 140):
+        shared[a : a + 9] = False
+        shared[a + 4] = True
+    first, last = passages.possible_stretches(~shared, np.array([0, 180]), 46, 78)
+    assert list(zip(first.tolist(), last.tolist(), strict=True)) == [(0, 180)]
